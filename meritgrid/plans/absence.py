@@ -62,22 +62,39 @@ def calendar_days(calendars: DataFrame) -> DataFrame:
             .agg(F.max("instructional_days").alias("instructional_days")))
 
 
+def dedup_with_codes(spells: DataFrame) -> DataFrame:
+    """Kept spells with one flag per ethnic-origin code.
+
+    A flag is true when any of the records tied at the top of the preference
+    order carries the exact code: ``max(struct(order..., flag))`` picks, among
+    the top records, one whose flag is true if there is one. Repeats of one
+    record that differ only in a dirty code (NULL or lower case) therefore do
+    not hide the clean code, and everything stays one hash aggregate.
+    """
+    order = spell_preference()
+    aggs = [F.max(F.struct(*order)).alias("_best")]
+    for _, code in P.ETHNIC_CODES:
+        pick = F.max(F.struct(*order, is_code("ethnic_origin", code).alias("_f")))
+        aggs.append(pick.getField("_f").alias(f"eth_{code}"))
+    kept = spells_in_scope(spells).groupBy(*SPELL_KEYS).agg(*aggs)
+    return kept.select(*SPELL_KEYS, "_best.*", *[f"eth_{code}" for _, code in P.ETHNIC_CODES])
+
+
 def student_totals(spells: DataFrame, years=None, with_ethnicity: bool = False) -> DataFrame:
     """Absences and enrolled days per year, school, grade and student over kept spells.
 
     With ``with_ethnicity`` the rows also carry one flag per ethnic-origin code
-    (true when any kept spell of the student at that school and grade has the
+    (true when a kept spell of the student at that school and grade has the
     exact upper-case code).
     """
     scoped = spells if years is None else spells.where(F.col("school_year").isin(list(years)))
-    carry = [F.col("ethnic_origin")] if with_ethnicity else []
-    kept = dedup_spells(scoped.repartition("student_key"), carry)
+    scoped = scoped.repartition("student_key")
+    kept = dedup_with_codes(scoped) if with_ethnicity else dedup_spells(scoped)
     aggs = [F.sum("n_absences").cast("long").alias("n_absences"),
             F.sum("isp_days").cast("long").alias("isp_days"),
             F.count(F.lit(1)).alias("n_spells")]
     if with_ethnicity:
-        aggs += [F.bool_or(is_code("ethnic_origin", code)).alias(f"eth_{code}")
-                 for _, code in P.ETHNIC_CODES]
+        aggs += [F.bool_or(f"eth_{code}").alias(f"eth_{code}") for _, code in P.ETHNIC_CODES]
     return kept.groupBy(*STUDENT_KEYS).agg(*aggs)
 
 

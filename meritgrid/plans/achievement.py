@@ -84,20 +84,18 @@ def success_cells(base_c: DataFrame, roster: DataFrame | None, years,
     rows = harmonized(base_c.where(F.col("year").isin(list(years))))
     if roster is not None:
         rows = rows.join(roster_schools(roster), SCHOOL, "left_semi")
-    tests = rows.where(F.col("grade").isin(list(P.TEST_GRADES))
-                       & ~F.col("subject").isin([P.ACT, P.GRADUATION]))
-    tests = tests.select("year", "system", "school", "subgroup",
-                         subject_area("subject", "grade", high_school_areas=False,
-                                      rla_as_ela=False).alias("subject"),
-                         F.coalesce(F.col("valid_tests"), F.lit(0)).alias("valid_tests"),
-                         _prof("n_on_track", "n_mastered").alias("n_prof"))
-    act = rows.where(F.col("subject") == P.ACT).select(
-        "year", "system", "school", "subgroup", F.lit(P.ACT).alias("subject"),
+    is_act = F.col("subject") == P.ACT
+    is_test = F.col("grade").isin(list(P.TEST_GRADES)) & ~F.col("subject").isin([P.ACT, P.GRADUATION])
+    # One pass over the rows (no union): ACT rows and test rows differ only in their columns.
+    cells = rows.where(is_act | is_test).select(
+        "year", "system", "school", "subgroup",
+        F.when(is_act, F.lit(P.ACT)).otherwise(
+            subject_area("subject", "grade", high_school_areas=False, rla_as_ela=False)).alias("subject"),
         F.coalesce(F.col("valid_tests"), F.lit(0)).alias("valid_tests"),
-        _prof("n_21_and_above").alias("n_prof"))
+        F.when(is_act, _prof("n_21_and_above")).otherwise(_prof("n_on_track", "n_mastered"))
+        .alias("n_prof"))
     entity = SCHOOL if by_school else ["system"]
-    cells = sum_counts(tests.unionByName(act), ["year", *entity, "subgroup", "subject"],
-                       ["valid_tests", "n_prof"])
+    cells = sum_counts(cells, ["year", *entity, "subgroup", "subject"], ["valid_tests", "n_prof"])
     return suppress(cells, "valid_tests", ["valid_tests", "n_prof"], policy.min_n)
 
 
