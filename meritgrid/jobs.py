@@ -398,6 +398,37 @@ def gap_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.gap_score(indicator_matrix_model(spark, data_dir))
 
 
+# --- incremental tables -------------------------------------------------------
+
+def attendance_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-student absence summary merged extract day by extract day.
+
+    The extract days are applied in date order, a month of days per run, and
+    the last run is repeated to show that reapplying batches changes nothing.
+    """
+    from pyspark.sql import functions as F
+    from .streaming.spells import apply_spell_batches, extract_day
+    root = new_run_dir(spark, "absence-summary")
+    batches = extract_day(read_table(spark, data_dir, "attendance_spells"))
+    month = F.substring(F.col("_batch"), 1, 7)
+    months = [r[0] for r in batches.select(month.alias("m")).distinct().orderBy("m").collect()]
+    summary = None
+    for m in months:
+        summary = apply_spell_batches(spark, root, batches.where(month <= m))
+    summary = apply_spell_batches(spark, root, batches)
+    return summary.select("school_year", "district_no", "school_no", "grade", "student_key",
+                          "n_absences", "isp_days", "n_spells")
+
+
+def scorecard_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview scorecard merged into a history keyed by year and school (run twice: one row per key)."""
+    from .streaming.history import upsert_history
+    root = new_run_dir(spark, "scorecard-history")
+    card = preview_scorecard(spark, data_dir)
+    upsert_history(spark, root, card, YEAR)
+    return upsert_history(spark, root, card, YEAR)
+
+
 # --- ingest -------------------------------------------------------------------
 
 def ingest_attendance_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -145,19 +145,25 @@ def absence_subgroups(super_subgroup: bool = False):
     return groups
 
 
-def counted_students(spells: DataFrame, calendars: DataFrame, demographics: DataFrame,
-                     years) -> DataFrame:
-    """Counted student rows of the given years with ethnicity and demographic flags."""
-    students = student_totals(spells, years, with_ethnicity=True)
+def counted_from_kept(kept: DataFrame, calendars: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Counted student rows (with ethnicity and demographic flags) from kept spells."""
+    students = kept.groupBy(*STUDENT_KEYS).agg(
+        F.sum("n_absences").cast("long").alias("n_absences"),
+        F.sum("isp_days").cast("long").alias("isp_days"),
+        *[F.bool_or(f"eth_{code}").alias(f"eth_{code}") for _, code in P.ETHNIC_CODES])
     flagged = students.join(student_flags(demographics), "student_key", "left").fillna(
         False, subset=["ed", "el", "swd"])
     return with_calendar(flagged, calendars).where("counted")
 
 
-def chronic_absence_rates_by_year(spells, calendars, demographics, years,
-                                  super_subgroup: bool = False) -> DataFrame:
-    """Chronic-absence rate per year, school and subgroup for several years in one pass."""
-    students = counted_students(spells, calendars, demographics, years)
+def counted_students(spells: DataFrame, calendars: DataFrame, demographics: DataFrame,
+                     years) -> DataFrame:
+    """Counted student rows of the given years with ethnicity and demographic flags."""
+    scoped = spells.where(F.col("school_year").isin(list(years))).repartition("student_key")
+    return counted_from_kept(dedup_with_codes(scoped), calendars, demographics)
+
+
+def rates_from_students(students: DataFrame, super_subgroup: bool = False) -> DataFrame:
     fanned = fan_out(students, absence_subgroups(super_subgroup))
     rates = fanned.groupBy("school_year", "district_no", "school_no", "subgroup").agg(
         F.count(F.lit(1)).alias("n_students"),
@@ -168,6 +174,18 @@ def chronic_absence_rates_by_year(spells, calendars, demographics, years,
                         pct("n_chronically_absent", "n_students").alias("pct_chronically_absent"))
 
 
+def rates_from_kept(kept: DataFrame, calendars: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Chronic-absence rates per year, school and subgroup from already kept spells."""
+    return rates_from_students(counted_from_kept(kept, calendars, demographics))
+
+
+def chronic_absence_rates_by_year(spells, calendars, demographics, years,
+                                  super_subgroup: bool = False) -> DataFrame:
+    """Chronic-absence rate per year, school and subgroup for several years in one pass."""
+    students = counted_students(spells, calendars, demographics, years)
+    return rates_from_students(students, super_subgroup)
+
+
 def chronic_absence_rates(spells, calendars, demographics, school_year: int = 2017) -> DataFrame:
     """Share of chronically absent students per school and overlapping subgroup for one year."""
     return chronic_absence_rates_by_year(spells, calendars, demographics, [school_year])

@@ -1,6 +1,7 @@
 """Reference SQL for the rating jobs.
 
-Each ``<job>.sql`` file beside this module states, in plain SQL over the raw
+Each ``<job>.sql`` file beside this module (and beside the streaming jobs)
+states, in plain SQL over the raw
 tables (registered as views under their table names), what the job of the
 same name returns for the default year. The SQL is written independently of
 the Spark code and serves as its test oracle.
@@ -13,6 +14,9 @@ from importlib import resources
 
 def reference_sql() -> dict[str, str]:
     """Job name -> reference SQL text."""
-    folder = resources.files(__package__)
-    return {entry.name[:-4]: entry.read_text()
-            for entry in folder.iterdir() if entry.name.endswith(".sql")}
+    found = {}
+    for package in (__package__, "meritgrid.streaming"):
+        folder = resources.files(package)
+        found.update({entry.name[:-4]: entry.read_text()
+                      for entry in folder.iterdir() if entry.name.endswith(".sql")})
+    return found
