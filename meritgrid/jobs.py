@@ -62,10 +62,10 @@ def amo_reduction_targets(spark: SparkSession, data_dir: str, school_year: int =
 
 def absenteeism_grades_preview(spark: SparkSession, data_dir: str, school_year: int = YEAR) -> DataFrame:
     """Preview absenteeism letters; writes the targets and the grades tables."""
-    rates = absence.chronic_absence_rates_by_year(*_spells(spark, data_dir),
-                                                  [school_year - 1, school_year])
-    targets, grades = absence.absenteeism_grades(rates, _pools(spark, data_dir), school_year)
     out = new_run_dir(spark, "absenteeism")
+    rates = write_and_reload(spark, absence.chronic_absence_rates_by_year(
+        *_spells(spark, data_dir), [school_year - 1, school_year]), f"{out}/chronic_absence_rates")
+    targets, grades = absence.absenteeism_grades(rates, _pools(spark, data_dir), school_year)
     write_and_reload(spark, targets, f"{out}/absenteeism_targets")
     return write_and_reload(spark, grades, f"{out}/absenteeism_grades")
 

@@ -20,7 +20,8 @@ from ..functions import ceil_share, pct
 
 
 def peer_rank(df: DataFrame, peer_keys, value: str, in_peers: Column | None = None,
-              ties: str = "max", rank_col: str = "rank", size_col: str = "n_peers") -> DataFrame:
+              ties: str = "max", rank_col: str = "rank", size_col: str = "n_peers",
+              materialize: bool = True) -> DataFrame:
     """Add the rank of ``value`` among peers and the number of peers.
 
     Peers are the rows of the same ``peer_keys`` for which ``in_peers`` holds
@@ -28,11 +29,17 @@ def peer_rank(df: DataFrame, peer_keys, value: str, in_peers: Column | None = No
     value (ties share the highest rank); ``ties="min"`` is one plus the peers
     strictly below (ties share the lowest rank). Rows that are not peers get
     NULL in both columns. Peer keys are matched NULL-safely.
+
+    The rows feed both the histogram and the join back, so by default they
+    are checkpointed first (written once to the shared checkpoint folder):
+    the input is computed once, and chained ranks do not multiply the plan.
     """
     cond = F.col(value).isNotNull()
     if in_peers is not None:
         cond = cond & F.coalesce(in_peers, F.lit(False))
     marked = df.withColumn("_peer", cond)
+    if materialize:
+        marked = checkpointed(marked)
     aliases = [f"_k{i}" for i in range(len(peer_keys))]
     hist = (marked.where("_peer")
             .groupBy(*[F.col(k).alias(a) for k, a in zip(peer_keys, aliases)], F.col(value).alias("_v"))
@@ -52,6 +59,13 @@ def peer_rank(df: DataFrame, peer_keys, value: str, in_peers: Column | None = No
             .drop("_peer", "_v", "_rank", "_size", *aliases))
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The DataFrame computed once and stored in the session's checkpoint folder."""
+    from ..session import work_dir
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def percentile_rank(df: DataFrame, peer_keys, value: str, in_peers: Column | None = None,
                     out: str = "percentile") -> DataFrame:
     """Percentile = 100 * (peers at or below) / peers, one decimal, exact."""

@@ -58,9 +58,9 @@ def preview_indicators(run: Run, inputs: Inputs, year: int = 2017,
         grad = run.save("graduation_grades", graduation.graduation_grades(base_c, year, policy))
         run.save("ready_graduate_grades",
                  graduation.ready_graduate_grades_preview(base_c, year, policy))
-        rates = absence.chronic_absence_rates_by_year(
+        rates = run.save("chronic_absence_rates", absence.chronic_absence_rates_by_year(
             inputs.attendance_spells, inputs.school_calendars, inputs.student_demographics,
-            [year - 1, year])
+            [year - 1, year]))
         targets, grades = absence.absenteeism_grades(rates, pools, year, policy)
         run.save("absenteeism_targets", targets)
         run.save("absenteeism_grades", grades)
