@@ -48,15 +48,19 @@ def read_delimited(spark: SparkSession, path, schema: T.StructType, sep: str = "
                    header: bool = True) -> DataFrame:
     """Header CSV or tab-delimited text typed by ``schema``.
 
-    Columns are matched by name when there is a header, so extra source
-    columns are ignored; a declared column missing from the file is NULL.
+    With a header, columns are matched by name, so extra source columns are
+    ignored and a declared column missing from the file is NULL; without one,
+    columns are taken by position.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    reader = (spark.read.option("sep", sep).option("header", str(header).lower())
-              .option("nullValue", None).option("emptyValue", "")
-              .option("enforceSchema", "false" if header else "true")
-              .option("mode", "PERMISSIVE"))
-    raw = reader.schema(text_schema).csv(path)
+    reader = spark.read.option("sep", sep).option("mode", "PERMISSIVE")
+    if header:
+        raw = reader.option("header", "true").option("inferSchema", "false").csv(path)
+        present = set(raw.columns)
+        raw = raw.select(*[F.col(f"`{f.name}`") if f.name in present
+                           else F.lit(None).cast("string").alias(f.name) for f in schema.fields])
+    else:
+        text_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
+        raw = reader.option("header", "false").schema(text_schema).csv(path)
     return typed_from_text(raw, schema)
 
 
