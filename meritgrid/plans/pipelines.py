@@ -12,6 +12,7 @@ indicator reads, is persisted once, hash-partitioned by school.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,18 @@ class Run:
         self.tables[name] = stored
         return stored
 
+    def save_all(self, builders: dict, workers: int = 8) -> dict[str, DataFrame]:
+        """Build and write independent tables concurrently, one Spark job per table.
+
+        ``builders`` maps a table name to a function returning its DataFrame.
+        The tables of one stage do not depend on each other, so their jobs run
+        side by side and share the cluster instead of queueing.
+        """
+        with ThreadPoolExecutor(max_workers=min(workers, len(builders))) as pool:
+            futures = {name: pool.submit(lambda n=name, b=build: self.save(n, b()))
+                       for name, build in builders.items()}
+            return {name: f.result() for name, f in futures.items()}
+
 
 def _letters(df: DataFrame, column: str, subgroup: str | None = None) -> DataFrame:
     cols = [F.col("system"), F.col("school"),
@@ -52,25 +65,31 @@ def preview_indicators(run: Run, inputs: Inputs, year: int = 2017,
     """Every preview indicator table, written to the run folder."""
     base_c = achievement.collapsed_base(inputs.school_base).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        pools = run.save("pools", achievement.assign_pools(inputs.roster, base_c, year, policy))
-        run.save("achievement_grades", achievement.achievement_grades_preview(base_c, pools, year, policy))
-        run.save("growth_grades", growth.growth_grades_preview(inputs.growth_estimates, pools, year, policy))
-        grad = run.save("graduation_grades", graduation.graduation_grades(base_c, year, policy))
-        run.save("ready_graduate_grades",
-                 graduation.ready_graduate_grades_preview(base_c, year, policy))
-        rates = run.save("chronic_absence_rates", absence.chronic_absence_rates_by_year(
-            inputs.attendance_spells, inputs.school_calendars, inputs.student_demographics,
-            [year - 1, year]))
-        targets, grades = absence.absenteeism_grades(rates, pools, year, policy)
-        run.save("absenteeism_targets", targets)
-        run.save("absenteeism_grades", grades)
-        run.save("elpa_grades", elpa.elpa_grades_preview(inputs.elpa_results,
-                                                         inputs.student_demographics, year, policy))
-        rates_p = run.save("participation_rates",
-                           participation.participation_rates(base_c, inputs.roster, year, policy))
-        run.save("participation_school", participation.participation_preview(rates_p))
-        run.save("bottom_five", achievement.bottom_five_preview(base_c, pools, year, policy))
-        run.save("priority_graduation", graduation.priority_graduation(pools, grad))
+        first = run.save_all({
+            "pools": lambda: achievement.assign_pools(inputs.roster, base_c, year, policy),
+            "graduation_grades": lambda: graduation.graduation_grades(base_c, year, policy),
+            "ready_graduate_grades": lambda: graduation.ready_graduate_grades_preview(base_c, year, policy),
+            "chronic_absence_rates": lambda: absence.chronic_absence_rates_by_year(
+                inputs.attendance_spells, inputs.school_calendars, inputs.student_demographics,
+                [year - 1, year]),
+            "elpa_grades": lambda: elpa.elpa_grades_preview(inputs.elpa_results,
+                                                            inputs.student_demographics, year, policy),
+            "participation_rates": lambda: participation.participation_rates(base_c, inputs.roster,
+                                                                             year, policy),
+        })
+        pools, grad = first["pools"], first["graduation_grades"]
+        targets, grades = absence.absenteeism_grades(first["chronic_absence_rates"], pools, year, policy)
+        run.save_all({
+            "achievement_grades": lambda: achievement.achievement_grades_preview(base_c, pools, year, policy),
+            "growth_grades": lambda: growth.growth_grades_preview(inputs.growth_estimates, pools, year,
+                                                                  policy),
+            "absenteeism_targets": lambda: targets,
+            "absenteeism_grades": lambda: grades,
+            "participation_school": lambda: participation.participation_preview(
+                first["participation_rates"]),
+            "bottom_five": lambda: achievement.bottom_five_preview(base_c, pools, year, policy),
+            "priority_graduation": lambda: graduation.priority_graduation(pools, grad),
+        })
     finally:
         base_c.unpersist()
     return run.tables
@@ -92,9 +111,11 @@ def preview_matrix(run: Run, policy: P.Policy = P.PREVIEW) -> DataFrame:
 def preview_scores(run: Run, policy: P.Policy = P.PREVIEW) -> dict[str, DataFrame]:
     t = run.tables
     matrix = t["indicator_matrix"]
-    means = run.save("subgroup_means", scoring.subgroup_means(matrix))
-    run.save("blended_scores", scoring.blended_scores(matrix, means, policy))
-    run.save("targeted_support", scoring.targeted_support(matrix, t["bottom_five"], policy))
+    scores = run.save_all({
+        "subgroup_means": lambda: scoring.subgroup_means(matrix),
+        "targeted_support": lambda: scoring.targeted_support(matrix, t["bottom_five"], policy),
+    })
+    run.save("blended_scores", scoring.blended_scores(matrix, scores["subgroup_means"], policy))
     return run.tables
 
 
@@ -119,22 +140,25 @@ def model_indicators(run: Run, inputs: Inputs, year: int = 2017,
     base_c = achievement.collapsed_base(inputs.school_base).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         pools = run.save("pools", achievement.assign_pools(inputs.roster, base_c, year, policy))
-        acct = run.save("school_accountability", achievement.school_accountability_file(
-            base_c, inputs.roster, inputs.growth_estimates, pools, year, policy))
+        first = run.save_all({
+            "school_accountability": lambda: achievement.school_accountability_file(
+                base_c, inputs.roster, inputs.growth_estimates, pools, year, policy),
+            "lowest_performers": lambda: achievement.lowest_performers_model(
+                base_c, inputs.roster, inputs.growth_estimates, pools, year, policy),
+            "growth_levels": lambda: growth.growth_levels_model(inputs.growth_estimates, year),
+            "band_movement": lambda: achievement.band_movement_growth(base_c, pools, year, policy),
+            "graduation_grades": lambda: graduation.graduation_grades(base_c, year, policy),
+            "ready_graduate": lambda: graduation.ready_graduate_model(base_c, year, policy),
+            "absenteeism_indicator": lambda: absence.absenteeism_indicator_model(
+                inputs.attendance_spells, inputs.school_calendars, inputs.student_demographics, year,
+                policy),
+            "elpa_indicator": lambda: elpa.elpa_indicator_model(inputs.elpa_results,
+                                                                inputs.student_demographics, year, policy),
+        })
+        acct = first["school_accountability"]
         write_csv(acct, run.path("school_accountability_csv"), run_date,
                   sort_by=["system", "school", "subject", "subgroup"], dated=True)
-        run.save("lowest_performers", achievement.lowest_performers_model(
-            base_c, inputs.roster, inputs.growth_estimates, pools, year, policy))
         run.save("achievement", achievement.achievement_relative_model(acct, year, policy))
-        run.save("growth_levels", growth.growth_levels_model(inputs.growth_estimates, year))
-        run.save("band_movement", achievement.band_movement_growth(base_c, pools, year, policy))
-        run.save("graduation_grades", graduation.graduation_grades(base_c, year, policy))
-        run.save("ready_graduate", graduation.ready_graduate_model(base_c, year, policy))
-        run.save("absenteeism_indicator", absence.absenteeism_indicator_model(
-            inputs.attendance_spells, inputs.school_calendars, inputs.student_demographics, year,
-            policy))
-        run.save("elpa_indicator", elpa.elpa_indicator_model(inputs.elpa_results,
-                                                             inputs.student_demographics, year, policy))
     finally:
         base_c.unpersist()
     return run.tables
@@ -163,9 +187,11 @@ def run_model(spark: SparkSession, inputs: Inputs, out_dir: str, year: int = 201
     model_indicators(run, inputs, year, policy, run_date)
     matrix = model_matrix(run, policy)
     t = run.tables
-    gap = run.save("gap_score", scoring.gap_score(matrix, policy))
-    support = run.save("targeted_support",
-                       scoring.targeted_support(matrix, t["lowest_performers"], policy))
+    scores = run.save_all({
+        "gap_score": lambda: scoring.gap_score(matrix, policy),
+        "targeted_support": lambda: scoring.targeted_support(matrix, t["lowest_performers"], policy),
+    })
+    gap, support = scores["gap_score"], scores["targeted_support"]
     card = scoring.model_scorecard(matrix, gap, t["lowest_performers"], support, inputs.roster,
                                    inputs.title_one_schools, policy)
     card = run.save("scorecard", card)
