@@ -24,14 +24,12 @@ def complete_with_labels(entities: DataFrame, labels, out: str = "subgroup") ->
 def complete_grid(df: DataFrame, entity_keys, dim: str, measures) -> DataFrame:
     """Exactly one row per observed entity and observed ``dim`` value.
 
-    The observed values are gathered into one array by a global aggregate (the
-    dimension is a small label set) and exploded onto the distinct entities;
-    each pair then takes its measures from the matching row, NULL if none.
+    The observed values (a small label set) are gathered into one array by a
+    scalar subquery and exploded onto the distinct entities; each pair then
+    takes its measures from the matching row, NULL if none.
     """
-    labels = df.agg(F.array_sort(F.collect_set(dim)).alias("_labels")).withColumn("_one", F.lit(1))
-    entities = df.select(*entity_keys).distinct().withColumn("_one", F.lit(1))
-    grid = (entities.join(F.broadcast(labels), "_one")
-            .select(*entity_keys, F.explode("_labels").alias(dim)))
+    labels = df.select(F.array_sort(F.collect_set(dim))).scalar()
+    grid = df.select(*entity_keys).distinct().select(*entity_keys, F.explode(labels).alias(dim))
     return grid.join(df.select(*entity_keys, dim, *measures), [*entity_keys, dim], "left")
 
 
