@@ -377,10 +377,10 @@ def achievement_grades_preview(base_c, pools, year: int = 2017,
         "grade_target": F.when(F.col("pool") == P.HS, hs_target)
                          .when(F.col("pool") == P.K8, F.col("grade_change")),
     }).withColumn("grade_achievement", best_letter("grade_abs", "grade_target"))
+    # Absent school-subgroup pairs carry NULL in every other column, the pool included.
     grid = (cur.select(*SCHOOL).distinct()
-            .withColumn("subgroup", F.explode(F.array(*[F.lit(s) for s in P.SUBGROUPS])))
-            .join(pools.select(*SCHOOL, "pool"), SCHOOL, "left"))
-    out = grid.join(rows.drop("pool"), [*SCHOOL, "subgroup"], "left")
+            .withColumn("subgroup", F.explode(F.array(*[F.lit(s) for s in P.SUBGROUPS]))))
+    out = grid.join(rows, [*SCHOOL, "subgroup"], "left")
     return out.select("system", "school", "subgroup", "pool", "valid_tests", "pct_on_mastered",
                       "grade_abs", "grade_target", "grade_achievement")
 

@@ -93,9 +93,9 @@ grid AS (
     (VALUES ('All Students'), ('Black/Hispanic/Native American'), ('Economically Disadvantaged'),
             ('Students with Disabilities'), ('English Learners'), ('Super Subgroup'), ('Black'), ('Hispanic'),
             ('Native American'), ('Hawaiian/Pacific Islander'), ('Asian'), ('White')) AS l(subgroup))
-SELECT grid.system, grid.school, grid.subgroup, pools.pool, CAST(g.valid_tests AS BIGINT) AS valid_tests,
+SELECT grid.system, grid.school, grid.subgroup, g.pool, CAST(g.valid_tests AS BIGINT) AS valid_tests,
        g.pct AS pct_on_mastered, g.grade_abs, g.grade_target,
        CASE WHEN g.grade_abs IS NOT NULL AND g.grade_target IS NOT NULL THEN least(g.grade_abs, g.grade_target) END
          AS grade_achievement
-FROM grid LEFT JOIN pools USING (system, school)
+FROM grid
 LEFT JOIN g ON g.system = grid.system AND g.school = grid.school AND g.subgroup = grid.subgroup
