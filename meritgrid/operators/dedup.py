@@ -23,12 +23,18 @@ def keep_max_ties(df: DataFrame, keys, value: str, on_null: str = "keep") -> Dat
     """Keep the rows at their group's maximum of ``value``, ties included.
 
     When any row of a group has a NULL ``value``, ``on_null="keep"`` keeps the
-    whole group and ``on_null="drop"`` drops it.
+    whole group and ``on_null="drop"`` drops it. Identical rows are first
+    collapsed into one row with a copy count (an aggregate that combines
+    map-side), so the window only sees distinct rows however many copies a
+    key has; kept rows are then expanded back to their copies.
     """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     w = Window.partitionBy(*keys)
     v = F.col(value)
-    marked = df.select("*", F.max(v).over(w).alias("_max"),
-                       F.count_if(v.isNull()).over(w).alias("_nulls"))
+    marked = counted.select("*", F.max(v).over(w).alias("_max"),
+                            F.count_if(v.isNull()).over(w).alias("_nulls"))
     at_max = v == F.col("_max")
     cond = (F.col("_nulls") > 0) | at_max if on_null == "keep" else (F.col("_nulls") == 0) & at_max
-    return marked.where(cond).drop("_max", "_nulls")
+    kept = marked.where(cond)
+    copies = F.explode(F.array_repeat(F.lit(True), F.col("_copies").cast("int")))
+    return kept.select(*df.columns, copies.alias("_copy")).drop("_copy")

@@ -5,13 +5,15 @@ per student, school and grade totals -> enrolled at least half the school's
 calendar -> chronic when absent at least 10% of enrolled days -> rate per
 school and overlapping subgroup -> reduction targets and letters.
 
-Partitioning: the spell table is the largest input and one school (the
-statewide virtual school) holds about a tenth of it, so nothing is shuffled by
-school until the data are reduced to one row per school and subgroup. Spells
-are hash-partitioned once by ``student_key``; the spell deduplication, the
-per-student totals and the join with student demographics all reuse that
-partitioning. Per-school counts are then partial aggregates (combined before
-the shuffle), so the hot school costs one small row per task.
+Partitioning and skew: the spell table is the largest input, one school (the
+statewide virtual school) holds about a tenth of it, and any one key or group
+of copies may be far hotter. Every step that reduces rows is an aggregate
+that combines map-side before its shuffle: the spell deduplication is a
+``max(struct(...))`` aggregate, so repeated records collapse before they
+move; per-student totals, per-school counts and per-district audits are
+partial aggregates too. The one join keyed by school (the calendar) is salted
+by student, so the hot school spreads over many tasks; the demographic join
+is keyed by student.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from .. import policy as P
 from ..functions import (band_letter, best_letter, is_code, pct, step_down, step_up,
                          target_letter_down, wilson_lower)
-from ..operators import fan_out, keep_best
+from ..operators import fan_out, keep_best, salted_join
 
 SPELL_KEYS = ["school_year", "district_no", "school_no", "student_key", "grade", "begin_date",
               "end_date"]
@@ -88,7 +90,6 @@ def student_totals(spells: DataFrame, years=None, with_ethnicity: bool = False)
     exact upper-case code).
     """
     scoped = spells if years is None else spells.where(F.col("school_year").isin(list(years)))
-    scoped = scoped.repartition("student_key")
     kept = dedup_with_codes(scoped) if with_ethnicity else dedup_spells(scoped)
     aggs = [F.sum("n_absences").cast("long").alias("n_absences"),
             F.sum("isp_days").cast("long").alias("isp_days"),
@@ -100,7 +101,8 @@ def student_totals(spells: DataFrame, years=None, with_ethnicity: bool = False)
 
 def with_calendar(students: DataFrame, calendars: DataFrame) -> DataFrame:
     """Attach the school calendar (schools without one drop out) and the two flags."""
-    joined = students.join(calendar_days(calendars), ["school_year", "district_no", "school_no"])
+    joined = salted_join(students, calendar_days(calendars),
+                         ["school_year", "district_no", "school_no"], "student_key")
     return joined.withColumns({
         "counted": F.lit(2) * F.col("isp_days") >= F.col("instructional_days"),
         "chronic": F.when(F.col("isp_days") > 0,
@@ -159,7 +161,7 @@ def counted_from_kept(kept: DataFrame, calendars: DataFrame, demographics: DataF
 def counted_students(spells: DataFrame, calendars: DataFrame, demographics: DataFrame,
                      years) -> DataFrame:
     """Counted student rows of the given years with ethnicity and demographic flags."""
-    scoped = spells.where(F.col("school_year").isin(list(years))).repartition("student_key")
+    scoped = spells.where(F.col("school_year").isin(list(years)))
     return counted_from_kept(dedup_with_codes(scoped), calendars, demographics)
 
 
@@ -263,12 +265,11 @@ def late_spell_audit(spells: DataFrame) -> DataFrame:
 
 def subgroup_membership_counts(spells: DataFrame, demographics: DataFrame) -> DataFrame:
     """Distinct enrolled students per school, year and overlapping subgroup (any grade)."""
-    known = spells.where(F.col("student_key").isNotNull()).repartition("student_key")
-    flagged = known.join(student_flags(demographics), "student_key", "left").fillna(
+    known = spells.where(F.col("student_key").isNotNull())
+    students = known.groupBy("school_year", "district_no", "school_no", "student_key").agg(
+        *[F.bool_or(is_code("ethnic_origin", code)).alias(f"eth_{code}") for _, code in P.ETHNIC_CODES])
+    students = students.join(student_flags(demographics), "student_key", "left").fillna(
         False, subset=["ed", "el", "swd"])
-    students = flagged.groupBy("school_year", "district_no", "school_no", "student_key").agg(
-        *[F.bool_or(is_code("ethnic_origin", code)).alias(f"eth_{code}") for _, code in P.ETHNIC_CODES],
-        F.bool_or("ed").alias("ed"), F.bool_or("el").alias("el"), F.bool_or("swd").alias("swd"))
     fanned = fan_out(students, absence_subgroups())
     counts = fanned.groupBy("school_year", "district_no", "school_no", "subgroup").agg(
         F.count(F.lit(1)).alias("n_students"))

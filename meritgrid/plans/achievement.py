@@ -1,11 +1,12 @@
 """Success rates and achievement indicators from school-level test counts.
 
 The test file has one row per year x school x subject x grade x subgroup,
-with repeats. Every job starts from ``collapsed_base``: the file is
-hash-partitioned once by school and repeats are collapsed, so the later
-per-school rollups (over grades, then over subjects) and joins on the school
-key run without further shuffles. Only cross-school steps (peer ranks,
-district totals) shuffle again, and those work on one row per school.
+with repeats. Every job starts from ``collapsed_base``, an aggregate that
+combines repeated rows map-side before its shuffle, so even a key whose
+copies were a large share of the file moves as one row. The later rollups
+(over grades, then over subjects) work on collapsed rows, which are bounded
+per school by the subject, grade and subgroup labels; cross-school steps
+(peer ranks, district totals) work on one row per school.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ POOLED = "3 Year"
 
 def collapsed_base(base: DataFrame) -> DataFrame:
     """One row per year, school, subject, grade and subgroup; counts at their largest non-NULL value."""
-    return collapse_repeats(base.repartition(*SCHOOL), BASE_KEYS, COUNT_COLUMNS)
+    return collapse_repeats(base, BASE_KEYS, COUNT_COLUMNS)
 
 
 def roster_schools(roster: DataFrame) -> DataFrame:
@@ -426,8 +427,7 @@ def school_base_quality_report(base: DataFrame) -> DataFrame:
                   | F.coalesce(F.col("valid_tests") > F.col("tested"), F.lit(False))
                   | F.coalesce(level_sum != F.col("valid_tests"), F.lit(False)))
     unknown = ~in_list("subgroup", P.KNOWN_TEST_FILE_LABELS)
-    per_key = (base.repartition("year", *SCHOOL)
-               .groupBy("year", *SCHOOL, "subject", "grade", "subgroup").agg(
+    per_key = (base.groupBy("year", *SCHOOL, "subject", "grade", "subgroup").agg(
                    F.count(F.lit(1)).alias("_rows"), F.count_if(null_row).alias("_null"),
                    F.count_if(unknown).alias("_unknown"), F.count_if(impossible).alias("_bad")))
     report = per_key.groupBy("year", *SCHOOL).agg(

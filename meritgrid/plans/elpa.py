@@ -1,8 +1,9 @@
 """English-proficiency indicators from student test records.
 
-Records are partitioned once by ``student_id``: the per-student
-deduplication window, the prior-year lookup and the demographic join all
-run on that partitioning. Per-school counts are partial aggregates.
+Repeated records collapse map-side before the per-student window
+(``keep_max_ties``); the prior-year lookup and the demographic flags are
+per-student aggregates joined on the student id, and per-school counts are
+partial aggregates.
 """
 
 from __future__ import annotations
@@ -60,7 +61,7 @@ def current_records(elpa: DataFrame, year: int = 2017) -> DataFrame:
     """
     rows = typed_records(elpa.where((F.col("test_year") == year) & F.col("student_id").isNotNull()))
     rows = rows.where(F.col("literacy_dec").isNotNull() | F.col("composite_dec").isNotNull())
-    return keep_max_ties(rows.repartition("student_id"), ["system", "school", "student_id"],
+    return keep_max_ties(rows, ["system", "school", "student_id"],
                          "composite_dec", on_null="keep")
 
 
