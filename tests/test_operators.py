@@ -134,3 +134,22 @@ def test_results_do_not_depend_on_partitioning(spark, sf_small):
         assert sorted(a.collect()) == sorted(b.collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_a_hot_group_of_copies(spark):
+    # One spell repeated 5,000 times next to an ordinary spell: both keep one record.
+    hot = [(1, "05", "B", 180, 4)] * 5000 + [(2, "05", "B", 170, 9)]
+    df = spells(spark, hot).unionByName(
+        spells(spark, [(1, "06", "W", 100, 1)]))
+    out = sorted((r.grade, r.isp_days, r.n_absences) for r in absence.spell_dedup(df).collect())
+    assert out == [("05", 180, 4), ("06", 100, 1)]
+    ties = spark.createDataFrame([(1, 3.0)] * 3000 + [(1, 2.0), (2, None), (2, 1.0)], "s int, v double")
+    kept = keep_max_ties(ties, ["s"], "v", on_null="keep")
+    assert kept.where("s = 1").count() == 3000 and kept.where("s = 2").count() == 2
+
+
+def test_spell_dedup_combines_before_the_shuffle(spark, sf_small):
+    from meritgrid import jobs
+    plan = jobs.chronic_absence_rates(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max(struct(" in plan
+    assert "xxhash64(student_key" in plan
