@@ -6,7 +6,7 @@ derives the school scores and the scorecard from the stored matrix. Writing
 the intermediate tables cuts the lineage (a lost executor re-reads a table
 instead of recomputing the raw inputs) and lets the matrix feed its three
 consumers without recomputation. The cleaned test file, which almost every
-indicator reads, is persisted once, hash-partitioned by school.
+indicator reads, is persisted once and shared by the indicator jobs.
 """
 
 from __future__ import annotations

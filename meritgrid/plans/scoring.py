@@ -55,10 +55,6 @@ def weighted(df: DataFrame, values: dict, policy: P.Policy, exact_points: bool)
     return df.withColumns({"total_weight": F.col("_wsum") / 100.0, "_avg": avg})
 
 
-def _drop_work(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith("_")])
-
-
 def indicator_matrix(spine: DataFrame, pools: DataFrame, letters: dict,
                      policy: P.Policy = P.PREVIEW) -> DataFrame:
     """One row per school and subgroup with points for six indicators, weights and average.
@@ -292,8 +288,3 @@ def model_scorecard(matrix: DataFrame, gap: DataFrame, lowest: DataFrame, suppor
                        "gap_closure_average", "gap_closure_grade", "overall_average", *names,
                        "targeted_support", "final_grade", "title_1")
 
-
-__all__ = ["indicator_matrix", "subgroup_means", "blended_scores", "targeted_support",
-           "preview_scorecard", "grade_distribution_by_pool", "indicator_letters_long",
-           "title_one_flags", "model_matrix", "gap_score", "model_scorecard", "band_letter",
-           "_drop_work"]
