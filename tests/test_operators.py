@@ -153,3 +153,18 @@ def test_spell_dedup_combines_before_the_shuffle(spark, sf_small):
     plan = jobs.chronic_absence_rates(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "partial_max(struct(" in plan
     assert "xxhash64(student_key" in plan
+
+
+def test_approximate_distinct_students_within_five_percent(spark, sf_small):
+    from meritgrid import jobs
+    from meritgrid.sources.tables import read_table
+    approx = {(r.school_year, r.district_no, r.school_no): (r.n_students, r.n_records)
+              for r in jobs.approx_distinct_students(spark, sf_small).collect()}
+    spells = read_table(spark, sf_small, "attendance_spells")
+    exact = spells.groupBy("school_year", "district_no", "school_no").agg(
+        F.countDistinct("student_key").alias("n"), F.count(F.lit(1)).alias("rows")).collect()
+    assert len(exact) == len(approx)
+    for r in exact:
+        est, rows = approx[(r.school_year, r.district_no, r.school_no)]
+        assert rows == r.rows
+        assert abs(est - r.n) <= 0.05 * r.n
