@@ -44,10 +44,70 @@ def spell_preference():
             F.col("instructional_program_num")]
 
 
-def dedup_spells(spells: DataFrame, carry=()) -> DataFrame:
-    """One record per spell: most enrolled days, then most absences, then highest program."""
-    kept = keep_best(spells_in_scope(spells), SPELL_KEYS, spell_preference(), list(carry))
-    return kept
+FIELD_BITS = 20
+FIELD_LIMIT = 1 << FIELD_BITS
+
+
+def _order_fields():
+    return (F.col("isp_days"), F.coalesce(F.col("cnt_total"), F.lit(0)),
+            F.col("instructional_program_num").cast("long"))
+
+
+def _packable():
+    """True when every preference field fits its 20-bit slot (day counts always do)."""
+    ok = None
+    for c in _order_fields():
+        cond = c.between(0, FIELD_LIMIT - 1)
+        ok = cond if ok is None else ok & cond
+    return F.coalesce(ok, F.lit(False))
+
+
+def _packed():
+    """The preference order as one bigint: days, then absences, then program, 20 bits each."""
+    days, absences, program = _order_fields()
+    return (F.shiftleft(days, 2 * FIELD_BITS) + F.shiftleft(absences, FIELD_BITS) + program)
+
+
+def _unpack(packed: str):
+    mask = FIELD_LIMIT - 1
+    p = F.col(packed)
+    return [F.shiftright(p, 2 * FIELD_BITS).alias("isp_days"),
+            F.shiftright(p, FIELD_BITS).bitwiseAND(F.lit(mask)).alias("n_absences"),
+            p.bitwiseAND(F.lit(mask)).cast("int").alias("instructional_program_num")]
+
+
+def dedup_spells(spells: DataFrame, with_codes: bool = False) -> DataFrame:
+    """One record per spell: most enrolled days, then most absences, then highest program.
+
+    The preference order is packed into one bigint, so the deduplication is
+    a primitive ``max`` hash aggregate that combines repeated records
+    map-side (a ``max`` over a struct would fall back to a sort-based
+    aggregate). With ``with_codes`` each kept spell also gets one flag per
+    ethnic-origin code, true when any record tied at the top carries the
+    exact code: ``max(2 * packed + flag)`` keeps the top order in its high
+    bits and the OR of the tied records' flags in its low bit. Spells with a
+    value outside the 20-bit slots (never a real day count) are deduplicated
+    exactly by the struct-based ``dedup_with_codes`` instead.
+    """
+    scoped = spells_in_scope(spells)
+    ok = _packable()
+    aggs = [F.max(F.when(ok, _packed())).alias("_p"), F.count_if(~ok).alias("_bad")]
+    codes = [code for _, code in P.ETHNIC_CODES] if with_codes else []
+    for code in codes:
+        flagged = F.lit(2) * _packed() + is_code("ethnic_origin", code).cast("long")
+        aggs.append(F.max(F.when(ok, flagged)).alias(f"_c_{code}"))
+    agg = scoped.groupBy(*SPELL_KEYS).agg(*aggs)
+    fast = agg.where(F.col("_bad") == 0).select(
+        *SPELL_KEYS, *_unpack("_p"),
+        *[(F.col(f"_c_{code}").bitwiseAND(F.lit(1)) == 1).alias(f"eth_{code}") for code in codes])
+    # Only the out-of-range records (none in real extracts) are shuffled to find their spells.
+    odd_keys = scoped.where(~ok).select(*SPELL_KEYS).distinct()
+    odd_rows = scoped.join(odd_keys, SPELL_KEYS, "left_semi")
+    odd = (dedup_with_codes(odd_rows) if with_codes
+           else keep_best(odd_rows, SPELL_KEYS, spell_preference()))
+    odd = odd.select(*SPELL_KEYS, "isp_days", F.col("n_absences").cast("long").alias("n_absences"),
+                     "instructional_program_num", *[f"eth_{code}" for code in codes])
+    return fast.unionByName(odd)
 
 
 def spell_dedup(spells: DataFrame) -> DataFrame:
@@ -65,13 +125,15 @@ def calendar_days(calendars: DataFrame) -> DataFrame:
 
 
 def dedup_with_codes(spells: DataFrame) -> DataFrame:
-    """Kept spells with one flag per ethnic-origin code.
+    """Kept spells with one flag per ethnic-origin code, for any field values.
 
     A flag is true when any of the records tied at the top of the preference
     order carries the exact code: ``max(struct(order..., flag))`` picks, among
     the top records, one whose flag is true if there is one. Repeats of one
     record that differ only in a dirty code (NULL or lower case) therefore do
-    not hide the clean code, and everything stays one hash aggregate.
+    not hide the clean code. A struct ``max`` runs as a sort-based aggregate;
+    batch jobs use the packed form in ``dedup_spells`` and send only spells
+    with out-of-range values here. Streams use it directly.
     """
     order = spell_preference()
     aggs = [F.max(F.struct(*order)).alias("_best")]
@@ -90,7 +152,7 @@ def student_totals(spells: DataFrame, years=None, with_ethnicity: bool = False)
     exact upper-case code).
     """
     scoped = spells if years is None else spells.where(F.col("school_year").isin(list(years)))
-    kept = dedup_with_codes(scoped) if with_ethnicity else dedup_spells(scoped)
+    kept = dedup_spells(scoped, with_codes=with_ethnicity)
     aggs = [F.sum("n_absences").cast("long").alias("n_absences"),
             F.sum("isp_days").cast("long").alias("isp_days"),
             F.count(F.lit(1)).alias("n_spells")]
@@ -162,7 +224,7 @@ def counted_students(spells: DataFrame, calendars: DataFrame, demographics: Data
                      years) -> DataFrame:
     """Counted student rows of the given years with ethnicity and demographic flags."""
     scoped = spells.where(F.col("school_year").isin(list(years)))
-    return counted_from_kept(dedup_with_codes(scoped), calendars, demographics)
+    return counted_from_kept(dedup_spells(scoped, with_codes=True), calendars, demographics)
 
 
 def rates_from_students(students: DataFrame, super_subgroup: bool = False) -> DataFrame:

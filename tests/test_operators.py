@@ -151,10 +151,26 @@ def test_a_hot_group_of_copies(spark):
 def test_spell_dedup_combines_before_the_shuffle(spark, sf_small):
     from meritgrid import jobs
     plan = jobs.chronic_absence_rates(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
-    assert "partial_max(struct(" in plan
+    hash_partial = [line for line in plan.splitlines()
+                    if "HashAggregate(keys=[school_year" in line and "begin_date" in line
+                    and "partial_max(CASE WHEN" in line]
+    assert hash_partial, "the spell dedup should be a partial hash aggregate"
     assert "xxhash64(student_key" in plan
 
 
+def test_out_of_range_values_take_the_exact_path(spark):
+    # Day counts beyond the packed range (a data error) still dedup by the same order.
+    big = 1 << 21
+    df = spells(spark, [(1, "05", None, big, 3), (1, "05", "B", big, 3), (1, "05", "W", 10, 99),
+                        (1, "07", "A", 30, 2), (2, "07", None, 30, 2)])
+    out = sorted((r.grade, r.isp_days, r.n_absences, r.instructional_program_num)
+                 for r in absence.spell_dedup(df).collect())
+    assert out == [("05", big, 3, 1), ("07", 30, 2, 2)]
+    codes = {r.grade: (r.eth_B, r.eth_W, r.eth_A)
+             for r in absence.dedup_spells(df, with_codes=True).collect()}
+    assert codes == {"05": (True, False, False), "07": (False, False, False)}
+
+
 def test_approximate_distinct_students_within_five_percent(spark, sf_small):
     from meritgrid import jobs
     from meritgrid.sources.tables import read_table
