@@ -4,7 +4,7 @@ Text files are read as strings and cast with ``try_cast`` so that a bad
 number becomes NULL instead of failing the job; both an empty field and the
 token ``NA`` are missing. Stata files and workbooks are read by a Spark job
 that parses one file per task (``binaryFile`` + ``mapInPandas``), so many
-files load in parallel and no file passes through the driver.
+files load in parallel and no file passes through the Spark driver.
 """
 
 from __future__ import annotations
