@@ -189,3 +189,26 @@ def test_hand_worked_scores(spark):
         "points_absenteeism int, points_elpa int, total_weight double, subgroup_average double")
     blended = {r.school: r.grade_achievement for r in blended_scores(rows, subgroup_means(rows)).collect()}
     assert blended == {1: 3.4, 2: 4.0}
+
+
+def test_grade_distribution_counts_every_school(spark):
+    from meritgrid.plans.scoring import grade_distribution_by_pool
+    card = spark.createDataFrame(
+        [(1, "K8", "A"), (2, "K8", "A-"), (3, "K8", None), (4, "HS", "F"), (5, None, None), (6, "K8", "A")],
+        "school long, pool string, final_grade string")
+    out = {(r.pool, r.final_grade): (r.n_schools, r.pct_of_pool)
+           for r in grade_distribution_by_pool(card).collect()}
+    assert out == {("K8", "A"): (2, 50.0), ("K8", "A-"): (1, 25.0), ("K8", None): (1, 25.0),
+                   ("HS", "F"): (1, 100.0), (None, None): (1, 100.0)}
+    assert sum(n for n, _ in out.values()) == card.count()
+
+
+def test_long_view_has_six_rows_per_matrix_row(spark):
+    from meritgrid.plans.scoring import indicator_letters_long
+    matrix = spark.createDataFrame(
+        [(1, 2, P.ALL, 4, None, 1, None, 0, 3)],
+        "system long, school long, subgroup string, points_achievement int, points_growth int, "
+        "points_grad int, points_ready_grad int, points_absenteeism int, points_elpa int")
+    rows = {r.indicator: r.points for r in indicator_letters_long(matrix).collect()}
+    assert rows == {"achievement": 4, "growth": None, "grad": 1, "ready_grad": None,
+                    "absenteeism": 0, "elpa": 3}
