@@ -16,6 +16,7 @@ def is_code(c, code: str) -> Column:
 
 
 def any_code(columns, code: str) -> Column:
+    """True when any of the columns equals ``code`` exactly."""
     return reduce(lambda a, b: a | b, [is_code(c, code) for c in columns])
 
 

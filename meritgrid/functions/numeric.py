@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 
 def col(c) -> Column:
+    """A Column from a name or a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -54,6 +55,7 @@ def tenths(x) -> Column:
 
 
 def from_tenths(t) -> Column:
+    """Integer tenths back to a one-decimal double."""
     return col(t) / 10.0
 
 

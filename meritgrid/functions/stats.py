@@ -26,8 +26,10 @@ def wilson_bound(n, pct, upper: bool, z: float = 1.96) -> Column:
 
 
 def wilson_upper(n, pct, z: float = 1.96) -> Column:
+    """Upper Wilson bound, percent scale, one decimal."""
     return wilson_bound(n, pct, True, z)
 
 
 def wilson_lower(n, pct, z: float = 1.96) -> Column:
+    """Lower Wilson bound, percent scale, one decimal."""
     return wilson_bound(n, pct, False, z)

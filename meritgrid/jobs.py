@@ -107,24 +107,29 @@ def subgroup_grid_completion(spark: SparkSession, data_dir: str, school_year: in
 # --- English proficiency ----------------------------------------------------
 
 def decode_time_in_program(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole years in the English-learner program decoded from the irregular time codes."""
     return elpa.decode_time_in_program(read_table(spark, data_dir, "elpa_results"), YEAR)
 
 
 def elpa_student_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-year proficiency records at each student's top composite, with the prior-year score."""
     return elpa.elpa_student_dedup(read_table(spark, data_dir, "elpa_results"), YEAR)
 
 
 def elpa_exit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tenure-weighted share of English learners reaching the exit level, per school and subgroup."""
     return elpa.elpa_exit_rate(read_table(spark, data_dir, "elpa_results"),
                                read_table(spark, data_dir, "student_demographics"), YEAR)
 
 
 def elpa_growth_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of English learners whose composite rose by the growth standard, with the model's letter."""
     return elpa.elpa_growth_rate(read_table(spark, data_dir, "elpa_results"),
                                  read_table(spark, data_dir, "student_demographics"), YEAR)
 
 
 def elpa_grades_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """English-proficiency letter per school and subgroup with the preview's cut points."""
     return elpa.elpa_grades_preview(read_table(spark, data_dir, "elpa_results"),
                                     read_table(spark, data_dir, "student_demographics"), YEAR)
 
@@ -139,46 +144,56 @@ def elpa_indicator_model(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- test counts --------------------------------------------------------------
 
 def assign_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-school or K-8 peer pool of every roster school, with its designation eligibility."""
     return _pools(spark, data_dir)
 
 
 def harmonize_subgroups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-file rows with canonical subgroup labels; rows of unused labels dropped."""
     rows = achievement.harmonized(read_table(spark, data_dir, "school_base"))
     return rows.select("year", "system", "school", "subject", "grade", "subgroup", "valid_tests",
                        "n_on_track", "n_mastered")
 
 
 def reclassify_eoc_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Content area of every grade 3-12 test row (courses in grades 3-8 count as the grade subject)."""
     return achievement.reclassified(read_table(spark, data_dir, "school_base"))
 
 
 def suppressed_subject_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-track-or-mastered counts per school, year and raw subgroup after subject suppression."""
     return achievement.suppressed_subject_rollup(_base(spark, data_dir))
 
 
 def success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly success rate per roster school and subgroup (proficient tests plus ACT 21+)."""
     return achievement.success_rates(_base(spark, data_dir), read_table(spark, data_dir, "roster"), YEAR)
 
 
 def pooled_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success rate of the two most recent years pooled per school and subgroup."""
     return achievement.pooled_success_rate(_base(spark, data_dir),
                                            read_table(spark, data_dir, "roster"), YEAR)
 
 
 def attach_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """This year's success rate with last year's rate and count beside it."""
     return achievement.attach_prior_year(_base(spark, data_dir),
                                          read_table(spark, data_dir, "roster"), YEAR)
 
 
 def amo_targets_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual improvement targets from last year's success rate."""
     return achievement.amo_targets_up(_base(spark, data_dir), read_table(spark, data_dir, "roster"), YEAR)
 
 
 def wilson_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% Wilson score bounds of each school subgroup's success rate."""
     return achievement.wilson_bounds(_base(spark, data_dir), read_table(spark, data_dir, "roster"), YEAR)
 
 
 def percentile_rank_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentile of each success rate among peers of its pool, subgroup and eligibility."""
     base_c = _base(spark, data_dir)
     return achievement.percentile_rank_success(base_c, read_table(spark, data_dir, "roster"),
                                                _pools(spark, data_dir, base_c), YEAR)
@@ -209,6 +224,7 @@ def school_accountability_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bottom_five_quota(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of schools each peer pool designates as its lowest five percent."""
     return achievement.pool_quotas(_pools(spark, data_dir)).select("pool", "n_schools", "quota")
 
 
@@ -220,6 +236,7 @@ def bottom_five_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lowest_performers_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's bottom five percent per pool, with the top-growth safe harbor."""
     base_c = _base(spark, data_dir)
     return achievement.lowest_performers_model(
         base_c, read_table(spark, data_dir, "roster"), read_table(spark, data_dir, "growth_estimates"),
@@ -227,6 +244,7 @@ def lowest_performers_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def percentile_change_k8(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change in K-8 success-rate percentile over two years, and its letter."""
     base_c = _base(spark, data_dir)
     return achievement.percentile_change_k8(base_c, _pools(spark, data_dir, base_c), YEAR, YEAR - 2)
 
@@ -239,6 +257,7 @@ def achievement_grades_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def achievement_relative_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's achievement letter: better of the percentile quintile and the target letter."""
     base_c = _base(spark, data_dir)
     acct = achievement.school_accountability_file(
         base_c, read_table(spark, data_dir, "roster"), read_table(spark, data_dir, "growth_estimates"),
@@ -247,27 +266,33 @@ def achievement_relative_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def district_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Success rates with the district as the rated entity."""
     return achievement.district_success_rates(_base(spark, data_dir), YEAR)
 
 
 def success_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-year All Students on-track-or-mastered rate per school and its change."""
     return achievement.success_rate_trend(_base(spark, data_dir))
 
 
 def subgroup_wide_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per school with a success-rate column per subgroup."""
     return achievement.subgroup_wide_view(_base(spark, data_dir),
                                           read_table(spark, data_dir, "roster"), YEAR)
 
 
 def school_base_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Problems in the test count file per school and year."""
     return achievement.school_base_quality_report(read_table(spark, data_dir, "school_base"))
 
 
 def rekey_prior_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prior-year schools with the district they belong to in the current year."""
     return achievement.rekey_prior_districts(_base(spark, data_dir), YEAR)
 
 
 def band_movement_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subgroup growth from the share of students moving up a proficiency band, by quintile."""
     base_c = _base(spark, data_dir)
     return achievement.band_movement_growth(base_c, _pools(spark, data_dir, base_c, P.MODEL), YEAR)
 
@@ -275,19 +300,23 @@ def band_movement_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- growth, graduation, participation ---------------------------------------
 
 def hs_growth_composite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled end-of-course value-added estimate, error, index and level per high school."""
     return growth.hs_growth_composite(read_table(spark, data_dir, "growth_estimates"), YEAR)
 
 
 def growth_grades_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview growth letter per school from the pooled or school-wide index."""
     return growth.growth_grades_preview(read_table(spark, data_dir, "growth_estimates"),
                                         _pools(spark, data_dir), YEAR)
 
 
 def growth_levels_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's growth letter from the published school-wide level, with last year's level."""
     return growth.growth_levels_model(read_table(spark, data_dir, "growth_estimates"), YEAR)
 
 
 def graduation_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graduation letter per school and subgroup: absolute band and improvement against targets."""
     return graduation.graduation_grades(_base(spark, data_dir), YEAR)
 
 
@@ -306,16 +335,19 @@ def ready_graduate_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ready_graduate_grades_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Preview ready-graduate letter per school and subgroup."""
     return graduation.ready_graduate_grades_preview(_base(spark, data_dir), YEAR)
 
 
 def priority_graduation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eligible high schools whose All Students graduation rate is in the absolute F band."""
     base_c = _base(spark, data_dir)
     return graduation.priority_graduation(_pools(spark, data_dir, base_c),
                                           graduation.graduation_grades(base_c, YEAR))
 
 
 def participation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test participation rate per school and subgroup after suppression, and the 95% test."""
     return participation.participation_rates(_base(spark, data_dir),
                                              read_table(spark, data_dir, "roster"), YEAR)
 
@@ -329,6 +361,7 @@ def participation_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_one_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """1 for roster schools on the Title I list, else 0."""
     return scoring.title_one_flags(read_table(spark, data_dir, "roster"),
                                    read_table(spark, data_dir, "title_one_schools"))
 
@@ -352,19 +385,23 @@ def indicator_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def indicator_letters_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The preview indicator matrix as one row per school, subgroup and indicator."""
     return scoring.indicator_letters_long(indicator_matrix(spark, data_dir))
 
 
 def subgroup_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean indicator points over the underserved subgroups of each school."""
     means = _preview_run(spark, data_dir, "scores").tables["subgroup_means"]
     return means.select("system", "school", "pool", *scoring.MEANS.values())
 
 
 def blended_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blended indicator points and the weighted final average per school."""
     return _preview_run(spark, data_dir, "scores").tables["blended_scores"]
 
 
 def targeted_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Targeted-support flags: bottom five percent of each subgroup among eligible schools."""
     return _preview_run(spark, data_dir, "scores").tables["targeted_support"]
 
 
@@ -376,6 +413,7 @@ def preview_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grade_distribution_by_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schools per pool and final grade in the preview scorecard, with shares."""
     return scoring.grade_distribution_by_pool(preview_scorecard(spark, data_dir))
 
 
@@ -389,12 +427,14 @@ def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def indicator_matrix_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's indicator matrix; writes every model indicator table and the matrix."""
     run = pipelines.Run(spark, new_run_dir(spark, "model"))
     pipelines.model_indicators(run, load_inputs(spark, data_dir), YEAR)
     return pipelines.model_matrix(run)
 
 
 def gap_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model's gap score and letter per school."""
     return scoring.gap_score(indicator_matrix_model(spark, data_dir))
 
 
@@ -432,22 +472,26 @@ def scorecard_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- ingest -------------------------------------------------------------------
 
 def ingest_attendance_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid enrollment spells (partitioned by year); the rest quarantined with a reason."""
     out = new_run_dir(spark, "ingest-spells")
     return ingest.ingest_attendance_spells(spark, read_table(spark, data_dir, "attendance_spells"),
                                            out).valid
 
 
 def ingest_elpa_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed English-proficiency records; records without a student id quarantined."""
     out = new_run_dir(spark, "ingest-elpa")
     return ingest.ingest_elpa_results(spark, read_table(spark, data_dir, "elpa_results"), out).valid
 
 
 def ingest_school_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collapsed, validated test-count rows; inconsistent rows quarantined."""
     out = new_run_dir(spark, "ingest-base")
     return ingest.ingest_school_base(spark, read_table(spark, data_dir, "school_base"), out).valid
 
 
 def ingest_growth_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed value-added rows with the published level as a number."""
     out = new_run_dir(spark, "ingest-growth")
     return ingest.ingest_growth_estimates(spark, read_table(spark, data_dir, "growth_estimates"), out)
 

@@ -21,6 +21,7 @@ def collapse_repeats(df: DataFrame, keys, counts) -> DataFrame:
 
 
 def label_map(mapping: dict) -> Column:
+    """A literal map Column from a Python dict of labels."""
     return F.create_map(*[F.lit(x) for x in chain.from_iterable(mapping.items())])
 
 

@@ -64,6 +64,7 @@ def salted_join(facts: DataFrame, dim: DataFrame, keys, salt_source, buckets: in
 
 
 def where_any(cols) -> Column:
+    """The OR of several boolean Columns."""
     out = None
     for c in cols:
         out = c if out is None else out | c

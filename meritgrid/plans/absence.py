@@ -228,6 +228,7 @@ def counted_students(spells: DataFrame, calendars: DataFrame, demographics: Data
 
 
 def rates_from_students(students: DataFrame, super_subgroup: bool = False) -> DataFrame:
+    """Chronic-absence rate per year, school and subgroup from counted student rows."""
     fanned = fan_out(students, absence_subgroups(super_subgroup))
     rates = fanned.groupBy("school_year", "district_no", "school_no", "subgroup").agg(
         F.count(F.lit(1)).alias("n_students"),

@@ -33,6 +33,7 @@ def collapsed_base(base: DataFrame) -> DataFrame:
 
 
 def roster_schools(roster: DataFrame) -> DataFrame:
+    """The school keys of the roster."""
     return roster.select(*SCHOOL)
 
 
@@ -141,6 +142,7 @@ def with_prior(rates: DataFrame, year: int, keys=("system", "school", "subgroup"
 
 
 def attach_prior_year(base_c, roster, year: int = 2017, policy: P.Policy = P.MODEL) -> DataFrame:
+    """This year's success rates with last year's rate and count beside them."""
     rates = success_rates(base_c, roster, year, policy)
     return with_prior(rates, year).select("system", "school", "subgroup", "valid_tests",
                                           "pct_prof_adv", "valid_tests_prior", "pct_prof_adv_prior")
@@ -157,6 +159,7 @@ def improvement_targets(df: DataFrame, n_prior: str, prior: str, policy: P.Polic
 
 
 def amo_targets_up(base_c, roster, year: int = 2017, policy: P.Policy = P.MODEL) -> DataFrame:
+    """Improvement targets per school and subgroup from last year's success rate."""
     rows = attach_prior_year(base_c, roster, year, policy)
     return improvement_targets(rows, "valid_tests_prior", "pct_prof_adv_prior", policy).select(
         "system", "school", "subgroup", "valid_tests_prior", "pct_prof_adv_prior", "AMO_target_PA",
@@ -164,6 +167,7 @@ def amo_targets_up(base_c, roster, year: int = 2017, policy: P.Policy = P.MODEL)
 
 
 def wilson_bounds(base_c, roster, year: int = 2017, policy: P.Policy = P.MODEL) -> DataFrame:
+    """Wilson score bounds of this year's success rates."""
     rates = success_rates(base_c, roster, year, policy).where(F.col("year") == year)
     return rates.select(
         "system", "school", "subgroup", "valid_tests", "pct_prof_adv",
@@ -182,6 +186,7 @@ def peer_percentiles(df: DataFrame, peer_keys, policy: P.Policy, value: str = "p
 
 def percentile_rank_success(base_c, roster, pools, year: int = 2017,
                             policy: P.Policy = P.MODEL) -> DataFrame:
+    """Percentile of this year's success rates among peers (pool, subgroup, eligibility)."""
     rates = success_rates(base_c, roster, year, policy).where(F.col("year") == year)
     rows = rates.join(pools, SCHOOL)
     ranked = peer_percentiles(rows, ["subgroup", "pool", "designation_ineligible"], policy)
@@ -290,6 +295,7 @@ def subject_rollup(base_c: DataFrame, years=None, rla_as_ela: bool = False,
 
 
 def suppressed_subject_rollup(base_c, policy: P.Policy = P.PREVIEW) -> DataFrame:
+    """On-track-or-mastered counts per year, school and raw subgroup, all years."""
     return subject_rollup(base_c, policy=policy).select(
         "year", "system", "school", "subgroup", "valid_tests", "n_on_mastered", "pct_on_mastered")
 

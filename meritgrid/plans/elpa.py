@@ -31,6 +31,7 @@ def years_in_program(time_code, grade) -> F.Column:
 
 
 def decode_time_in_program(elpa: DataFrame, year: int = 2017) -> DataFrame:
+    """Records of ``year`` with their decoded years in the program."""
     rows = elpa.where(F.col("test_year") == year)
     return rows.select("test_year", "student_id", "school_code", "grade", "time_in_program",
                        years_in_program("time_in_program", "grade").alias("years"))
@@ -74,10 +75,12 @@ def prior_scores(elpa: DataFrame, year: int = 2017) -> DataFrame:
 
 
 def matched_records(elpa: DataFrame, year: int = 2017) -> DataFrame:
+    """Kept current-year records with the student's prior-year composite."""
     return current_records(elpa, year).join(prior_scores(elpa, year), "student_id", "left")
 
 
 def elpa_student_dedup(elpa: DataFrame, year: int = 2017) -> DataFrame:
+    """Kept current-year records with literacy, composite and prior composite as doubles."""
     rows = matched_records(elpa, year)
     return rows.select("system", "school", "student_id",
                        F.col("literacy_dec").cast("double").alias("literacy"),
@@ -95,6 +98,7 @@ def elpa_subgroups():
 
 
 def fanned_records(elpa: DataFrame, demographics: DataFrame, year: int = 2017) -> DataFrame:
+    """Kept records, one copy per subgroup the student belongs to."""
     rows = matched_records(elpa, year)
     econ = student_flags(demographics).select(F.col("student_key").alias("student_id"), "ed")
     rows = rows.join(econ, "student_id", "left").fillna(False, subset=["ed"])
@@ -146,6 +150,7 @@ def growth_counts(elpa: DataFrame, demographics: DataFrame, year: int = 2017,
 
 
 def elpa_growth_rate(elpa, demographics, year: int = 2017, policy: P.Policy = P.MODEL) -> DataFrame:
+    """Growth-standard counts, percent and the model's letter per school and subgroup."""
     rows = growth_counts(elpa, demographics, year, policy)
     return rows.select("system", "school", "subgroup", "growth_denom", "met_growth",
                        "met_growth_percent",
@@ -155,6 +160,7 @@ def elpa_growth_rate(elpa, demographics, year: int = 2017, policy: P.Policy = P.
 
 def elpa_grades_preview(elpa, demographics, year: int = 2017,
                         policy: P.Policy = P.PREVIEW) -> DataFrame:
+    """Growth-standard percent and the preview's letter per school and subgroup."""
     rows = growth_counts(elpa, demographics, year, policy)
     return rows.select("system", "school", "subgroup", "growth_denom", "met_growth_percent",
                        band_letter("met_growth_percent", policy.elpa_growth).alias("grade_elpa"))

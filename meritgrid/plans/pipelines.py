@@ -96,6 +96,7 @@ def preview_indicators(run: Run, inputs: Inputs, year: int = 2017,
 
 
 def preview_matrix(run: Run, policy: P.Policy = P.PREVIEW) -> DataFrame:
+    """The preview indicator matrix from the run's indicator tables, written to the run."""
     t = run.tables
     letters = {
         "growth": _letters(t["growth_grades"], "grade_growth", P.ALL),
@@ -109,6 +110,7 @@ def preview_matrix(run: Run, policy: P.Policy = P.PREVIEW) -> DataFrame:
 
 
 def preview_scores(run: Run, policy: P.Policy = P.PREVIEW) -> dict[str, DataFrame]:
+    """Subgroup means, targeted support and blended scores from the stored matrix."""
     t = run.tables
     matrix = t["indicator_matrix"]
     scores = run.save_all({
@@ -165,6 +167,7 @@ def model_indicators(run: Run, inputs: Inputs, year: int = 2017,
 
 
 def model_matrix(run: Run, policy: P.Policy = P.MODEL) -> DataFrame:
+    """The model indicator matrix from the run's indicator tables, written to the run."""
     t = run.tables
     growth_all = _letters(t["growth_levels"], "grade_growth", P.ALL)
     growth_sub = _letters(t["band_movement"].where(F.col("subgroup") != P.ALL), "grade_growth")

@@ -242,6 +242,7 @@ def gap_score(matrix: DataFrame, policy: P.Policy = P.MODEL) -> DataFrame:
 
 
 def model_targeted_support(matrix: DataFrame, lowest: DataFrame, policy: P.Policy = P.MODEL) -> DataFrame:
+    """Targeted support under the model's rules (full weight required)."""
     return targeted_support(matrix, lowest, policy)
 
 
