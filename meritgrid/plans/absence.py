@@ -9,8 +9,8 @@ Partitioning and skew: the spell table is the largest input, one school (the
 statewide virtual school) holds about a tenth of it, and any one key or group
 of copies may be far hotter. Every step that reduces rows is an aggregate
 that combines map-side before its shuffle: the spell deduplication is a
-``max(struct(...))`` aggregate, so repeated records collapse before they
-move; per-student totals, per-school counts and per-district audits are
+``max`` over the preference order packed into one bigint (a hash aggregate),
+so repeated records collapse before they move; per-student totals, per-school counts and per-district audits are
 partial aggregates too. The one join keyed by school (the calendar) is salted
 by student, so the hot school spreads over many tasks; the demographic join
 is keyed by student.
