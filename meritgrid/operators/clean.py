@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,17 @@ from .. import policy as P
 from ..functions import col
 
 
+def snake_case(name: str) -> str:
+    """``'School Number'`` -> ``'school_number'``; ``'TCAP/EOC: Composite'`` -> ``'tcap_eoc_composite'``."""
+    spaced = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name.strip())
+    return re.sub(r"[^0-9a-zA-Z]+", "_", spaced).strip("_").lower()
+
+
+def clean_names(df: DataFrame) -> DataFrame:
+    """Rename every column to snake case (headers of delivered files vary in style)."""
+    return df.toDF(*[snake_case(c) for c in df.columns])
+
+
 def collapse_repeats(df: DataFrame, keys, counts) -> DataFrame:
     """One row per key; each count is its largest non-NULL value among the repeats.
 

@@ -24,3 +24,17 @@ def suppressed_rollup(df: DataFrame, cell_keys, out_keys, n: str, counts,
     """Sum counts to cells, zero the cells under ``min_n``, then sum the cells per ``out_keys``."""
     cells = suppress(sum_counts(df, cell_keys, counts), n, counts, min_n)
     return sum_counts(cells, out_keys, counts)
+
+
+def period_rollup(df: DataFrame, keys, period: str, counts, pooled_label: str) -> DataFrame:
+    """Per-period totals and a pooled total over all periods, in one aggregate.
+
+    Uses grouping sets ``(keys, period)`` and ``(keys)``; the pooled rows get
+    ``pooled_label`` in the period column (as text). NULL counts add as 0.
+    """
+    keys = list(keys)
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in counts]
+    rolled = df.groupingSets([[*keys, period], keys], *keys, period).agg(
+        *sums, F.grouping(period).alias("_pooled"))
+    label = F.when(F.col("_pooled") == 1, F.lit(pooled_label)).otherwise(F.col(period).cast("string"))
+    return rolled.select(*keys, label.alias(period), *counts)

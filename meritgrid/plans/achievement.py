@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from .. import policy as P
 from ..functions import (band_letter, best_letter, diff_tenths, in_list, pct, step_up,
                          target_letter_up, wilson_bound, wilson_upper)
-from ..operators import (collapse_repeats, flag_bottom, harmonize, percentile_rank, quota,
-                         subject_area, sum_counts, suppress)
+from ..operators import (collapse_repeats, flag_bottom, harmonize, percentile_rank, period_rollup,
+                         quota, subject_area, sum_counts, suppress)
 from ..sources.tables import COUNT_COLUMNS
 
 BASE_KEYS = ["year", "system", "school", "subject", "grade", "subgroup"]
@@ -222,16 +222,19 @@ def school_accountability_file(base_c, roster, growth, pools, year: int = 2017,
     Rows: the yearly success rate, the pooled two-year success rate, and ACT
     and graduation rates (unsuppressed), per school and subgroup.
     """
-    yearly = success_rates(base_c, roster, year, policy).withColumn("subject", F.lit(SUCCESS_RATE))
+    # Yearly and pooled success rates come from one grouping-sets aggregate over the same cells.
+    cells = success_cells(base_c, roster, [year - 1, year], policy)
+    rolled = period_rollup(cells, [*SCHOOL, "subgroup"], "year", ["valid_tests", "n_prof"], POOLED)
+    rolled = rolled.withColumns({"pct_prof_adv": pct("n_prof", "valid_tests"),
+                                 "subject": F.lit(SUCCESS_RATE)})
+    yearly = rolled.where(F.col("year") != POOLED).withColumn("year", F.col("year").cast("int"))
     measures = measure_rows(base_c, roster, [year - 1, year])
     both = yearly.unionByName(measures)
     current = with_prior(both, year, ["system", "school", "subgroup", "subject"])
     current = improvement_targets(current, "valid_tests_prior", "pct_prof_adv_prior", policy)
     current = current.withColumn("year", F.lit(str(year)))
-    pooled = (pooled_success_rate(base_c, roster, year, policy)
-              .select(F.col("period").alias("year"), "system", "school", "subgroup",
-                      F.lit(SUCCESS_RATE).alias("subject"), "valid_tests", "n_prof",
-                      "pct_prof_adv"))
+    pooled = rolled.where(F.col("year") == POOLED).select(
+        "year", "system", "school", "subgroup", "subject", "valid_tests", "n_prof", "pct_prof_adv")
     rows = current.unionByName(pooled, allowMissingColumns=True)
     rows = rows.withColumn("upper_bound_ci_PA", wilson_upper("valid_tests", "pct_prof_adv", policy.z))
     rows = rows.join(pools, SCHOOL)

@@ -184,3 +184,19 @@ def test_approximate_distinct_students_within_five_percent(spark, sf_small):
         est, rows = approx[(r.school_year, r.district_no, r.school_no)]
         assert rows == r.rows
         assert abs(est - r.n) <= 0.05 * r.n
+
+
+def test_clean_names(spark):
+    from meritgrid.operators import clean_names
+    df = spark.createDataFrame([(1, 2, 3)], "`District Number` int, `TCAP/EOC: Composite` int, schoolNumber int")
+    assert clean_names(df).columns == ["district_number", "tcap_eoc_composite", "school_number"]
+
+
+def test_period_rollup_adds_a_pooled_row(spark):
+    from meritgrid.operators import period_rollup
+    df = spark.createDataFrame([(1, 2016, 10, 4), (1, 2017, 20, None), (2, 2017, 5, 1)],
+                               "school int, year int, n long, k long")
+    out = sorted((r.school, r.year, r.n, r.k) for r in
+                 period_rollup(df, ["school"], "year", ["n", "k"], "3 Year").collect())
+    assert out == [(1, "2016", 10, 4), (1, "2017", 20, 0), (1, "3 Year", 30, 4),
+                   (2, "2017", 5, 1), (2, "3 Year", 5, 1)]
