@@ -291,6 +291,12 @@ def rekey_prior_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     return achievement.rekey_prior_districts(_base(spark, data_dir), YEAR)
 
 
+def achievement_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap between All Students and each subgroup's success rate per school."""
+    return achievement.achievement_gap_report(_base(spark, data_dir),
+                                              read_table(spark, data_dir, "roster"), YEAR)
+
+
 def band_movement_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subgroup growth from the share of students moving up a proficiency band, by quintile."""
     base_c = _base(spark, data_dir)

@@ -503,3 +503,22 @@ def band_movement_growth(base_c: DataFrame, pools: DataFrame, year: int = 2017,
     return ranked.select("system", "school", "subgroup", "pool", "n_matched", "pct_moved_up",
                          "pctile", band_letter("pctile", policy.achievement_percentile)
                          .alias("grade_growth"))
+
+
+def achievement_gap_report(base_c: DataFrame, roster: DataFrame, year: int = 2017,
+                           policy: P.Policy = P.MODEL) -> DataFrame:
+    """Gap between All Students and each subgroup's success rate at the same school.
+
+    One row per school and subgroup (other than All Students) with a rate in
+    ``year``: the subgroup's tests and rate, the All Students rate, and
+    ``gap`` = All Students rate minus subgroup rate (exact, one decimal; NULL
+    unless both rates exist). Positive gaps are the ones gap-closure work
+    targets.
+    """
+    rates = success_rates(base_c, roster, year, policy).where(F.col("year") == year)
+    overall = rates.where(F.col("subgroup") == P.ALL).select(
+        *SCHOOL, F.col("pct_prof_adv").alias("all_students_pct"))
+    rows = rates.where(F.col("subgroup") != P.ALL).join(overall, SCHOOL, "left")
+    return rows.select("system", "school", "subgroup", "valid_tests", "pct_prof_adv",
+                       "all_students_pct",
+                       diff_tenths("all_students_pct", "pct_prof_adv").alias("gap"))
