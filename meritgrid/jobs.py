@@ -259,10 +259,9 @@ def achievement_grades_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def achievement_relative_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's achievement letter: better of the percentile quintile and the target letter."""
     base_c = _base(spark, data_dir)
-    acct = achievement.school_accountability_file(
-        base_c, read_table(spark, data_dir, "roster"), read_table(spark, data_dir, "growth_estimates"),
-        _pools(spark, data_dir, base_c, P.MODEL), YEAR)
-    return achievement.achievement_relative_model(acct, YEAR)
+    rows = achievement.accountability_rows(base_c, read_table(spark, data_dir, "roster"),
+                                           _pools(spark, data_dir, base_c, P.MODEL), YEAR)
+    return achievement.achievement_relative_model(rows, YEAR)
 
 
 def district_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,7 +299,8 @@ def achievement_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def band_movement_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subgroup growth from the share of students moving up a proficiency band, by quintile."""
     base_c = _base(spark, data_dir)
-    return achievement.band_movement_growth(base_c, _pools(spark, data_dir, base_c, P.MODEL), YEAR)
+    return achievement.band_movement_growth(base_c, achievement.pools_from_tests(base_c, YEAR, P.MODEL),
+                                            YEAR)
 
 
 # --- growth, graduation, participation ---------------------------------------

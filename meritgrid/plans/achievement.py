@@ -48,6 +48,15 @@ def assign_pools(roster: DataFrame, base_c: DataFrame, year: int = 2017,
                     "designation_ineligible"))
 
 
+def pools_from_tests(base_c: DataFrame, year: int = 2017, policy: P.Policy = P.PREVIEW) -> DataFrame:
+    """Pool of every school in the test file (HS by graduating cohort, else K8), without a roster."""
+    cohort = F.max(F.when((F.col("year") == year) & (F.col("subject") == P.GRADUATION)
+                          & (F.col("subgroup") == P.ALL), F.col("grad_cohort")))
+    schools = base_c.groupBy(*SCHOOL).agg(cohort.alias("_cohort"))
+    return schools.select(*SCHOOL, F.when(F.col("_cohort") >= policy.min_n, F.lit(P.HS))
+                          .otherwise(F.lit(P.K8)).alias("pool"))
+
+
 def pool_quotas(pools: DataFrame, policy: P.Policy = P.PREVIEW) -> DataFrame:
     """Schools per pool (ineligible included) and the bottom-share quota."""
     counts = pools.groupBy("pool").agg(F.count(F.lit(1)).alias("n_schools"))
@@ -215,9 +224,9 @@ def measure_rows(base_c: DataFrame, roster: DataFrame, years) -> DataFrame:
     return _rate(rows, ["year", *SCHOOL, "subgroup", "subject"])
 
 
-def school_accountability_file(base_c, roster, growth, pools, year: int = 2017,
-                               policy: P.Policy = P.MODEL) -> DataFrame:
-    """The accountability file: rates, prior, targets, bound, percentile and growth levels.
+def accountability_rows(base_c, roster, pools, year: int = 2017,
+                        policy: P.Policy = P.MODEL) -> DataFrame:
+    """The accountability file's rate rows: rates, prior, targets, bound and percentile.
 
     Rows: the yearly success rate, the pooled two-year success rate, and ACT
     and graduation rates (unsuppressed), per school and subgroup.
@@ -240,6 +249,16 @@ def school_accountability_file(base_c, roster, growth, pools, year: int = 2017,
     rows = rows.join(pools, SCHOOL)
     rows = peer_percentiles(rows, ["year", "subject", "subgroup", "pool", "designation_ineligible"],
                             policy)
+    return rows
+
+
+def school_accountability_file(base_c, roster, growth, pools, year: int = 2017,
+                               policy: P.Policy = P.MODEL) -> DataFrame:
+    """The accountability file: rate rows plus this and last year's school-wide growth level.
+
+    The growth levels sit only on All Students success-rate rows of ``year``.
+    """
+    rows = accountability_rows(base_c, roster, pools, year, policy)
     levels = (school_wide_levels(growth, year).withColumnRenamed("level", "growth_level")
               .join(school_wide_levels(growth, year - 1).withColumnRenamed("level",
                                                                             "growth_level_prior"),
