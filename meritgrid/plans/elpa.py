@@ -114,39 +114,51 @@ def exit_weight_tenths(years) -> F.Column:
     return expr.otherwise(P.EXIT_WEIGHT_TENTHS_LONG)
 
 
-def elpa_exit_rate(elpa: DataFrame, demographics: DataFrame, year: int = 2017,
-                   policy: P.Policy = P.MODEL) -> DataFrame:
-    """Tenure-weighted share of English learners reaching the exit level on both scores."""
+def elpa_counts(elpa: DataFrame, demographics: DataFrame, year: int = 2017,
+                policy: P.Policy = P.MODEL) -> DataFrame:
+    """Exit and growth-standard counts per school and subgroup, in one aggregate.
+
+    Exit: valid records (both scores), records at the exit level on both
+    scores, and the tenure-weighted denominator (every record carries a
+    weight). Growth: records with both this year's and last year's composite,
+    and those whose composite rose by the growth standard (difference rounded
+    to one decimal, exactly). Percentages need ``elpa_min_n`` valid records
+    or matched students.
+    """
     rows = fanned_records(elpa, demographics, year)
     valid = F.col("literacy_dec").isNotNull() & F.col("composite_dec").isNotNull()
     level = policy.elpa_exit_level
     exited = valid & (F.col("literacy_dec") >= level) & (F.col("composite_dec") >= level)
-    rows = rows.withColumn("_w", exit_weight_tenths(years_in_program("time_in_program", "grade")))
+    both = F.col("composite_dec").isNotNull() & F.col("composite_prior_dec").isNotNull()
+    gain = F.round(F.col("composite_dec") - F.col("composite_prior_dec"), 1)
+    met = both & (gain >= F.lit(policy.elpa_growth_gain).cast(SCORE))
+    weight = exit_weight_tenths(years_in_program("time_in_program", "grade"))
     agg = rows.groupBy("system", "school", "subgroup").agg(
         F.count_if(valid).alias("valid_tests"), F.count_if(exited).alias("exit_count"),
-        F.sum("_w").alias("_w10"))
-    percent = F.floor((F.lit(20000) * F.col("exit_count") + F.col("_w10")) / (F.lit(2) * F.col("_w10"))) / 10.0
-    agg = agg.withColumns({
+        F.sum(weight).alias("_w10"), F.count_if(both).alias("growth_denom"),
+        F.count_if(met).alias("met_growth"))
+    exit_pct = F.floor((F.lit(20000) * F.col("exit_count") + F.col("_w10")) / (F.lit(2) * F.col("_w10"))) / 10.0
+    growth_pct = F.floor((F.lit(2000) * F.col("met_growth") + F.col("growth_denom"))
+                         / (F.lit(2) * F.col("growth_denom"))) / 10.0
+    return agg.withColumns({
         "exit_denom": F.col("_w10") / 10.0,
-        "exit_percent": F.when((F.col("valid_tests") >= policy.elpa_min_n) & (F.col("_w10") > 0), percent),
+        "exit_percent": F.when((F.col("valid_tests") >= policy.elpa_min_n) & (F.col("_w10") > 0), exit_pct),
+        "met_growth_percent": F.when(F.col("growth_denom") >= policy.elpa_min_n, growth_pct),
     })
-    return agg.select("system", "school", "subgroup", "valid_tests", "exit_count", "exit_denom",
-                      "exit_percent", band_letter("exit_percent", policy.elpa_exit).alias("grade_exit"))
+
+
+def elpa_exit_rate(elpa: DataFrame, demographics: DataFrame, year: int = 2017,
+                   policy: P.Policy = P.MODEL) -> DataFrame:
+    """Tenure-weighted share of English learners reaching the exit level on both scores."""
+    rows = elpa_counts(elpa, demographics, year, policy)
+    return rows.select("system", "school", "subgroup", "valid_tests", "exit_count", "exit_denom",
+                       "exit_percent", band_letter("exit_percent", policy.elpa_exit).alias("grade_exit"))
 
 
 def growth_counts(elpa: DataFrame, demographics: DataFrame, year: int = 2017,
                   policy: P.Policy = P.MODEL) -> DataFrame:
     """Students with both scores and those whose composite rose by the growth standard."""
-    rows = fanned_records(elpa, demographics, year)
-    both = F.col("composite_dec").isNotNull() & F.col("composite_prior_dec").isNotNull()
-    gain = F.round(F.col("composite_dec") - F.col("composite_prior_dec"), 1)
-    met = both & (gain >= F.lit(policy.elpa_growth_gain).cast(SCORE))
-    agg = rows.groupBy("system", "school", "subgroup").agg(
-        F.count_if(both).alias("growth_denom"), F.count_if(met).alias("met_growth"))
-    percent = F.floor((F.lit(2000) * F.col("met_growth") + F.col("growth_denom"))
-                      / (F.lit(2) * F.col("growth_denom"))) / 10.0
-    return agg.withColumn("met_growth_percent",
-                          F.when(F.col("growth_denom") >= policy.elpa_min_n, percent))
+    return elpa_counts(elpa, demographics, year, policy)
 
 
 def elpa_growth_rate(elpa, demographics, year: int = 2017, policy: P.Policy = P.MODEL) -> DataFrame:
@@ -169,11 +181,10 @@ def elpa_grades_preview(elpa, demographics, year: int = 2017,
 def elpa_indicator_model(elpa, demographics, year: int = 2017,
                          policy: P.Policy = P.MODEL) -> DataFrame:
     """Exit and growth-standard results per school and subgroup with the better letter."""
-    exit_rate = elpa_exit_rate(elpa, demographics, year, policy).select(
-        "system", "school", "subgroup", "exit_percent", "grade_exit")
-    growth = elpa_growth_rate(elpa, demographics, year, policy).select(
-        "system", "school", "subgroup", "met_growth_percent", "grade_growth_standard")
-    both = exit_rate.join(growth, ["system", "school", "subgroup"], "full")
-    return both.select("system", "school", "subgroup", "exit_percent", "grade_exit",
+    rows = elpa_counts(elpa, demographics, year, policy).withColumns({
+        "grade_exit": band_letter("exit_percent", policy.elpa_exit),
+        "grade_growth_standard": band_letter("met_growth_percent", policy.elpa_growth),
+    })
+    return rows.select("system", "school", "subgroup", "exit_percent", "grade_exit",
                        "met_growth_percent", "grade_growth_standard",
                        best_letter("grade_exit", "grade_growth_standard").alias("grade_elpa"))
