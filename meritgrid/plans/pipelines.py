@@ -52,6 +52,24 @@ class Run:
                        for name, build in builders.items()}
             return {name: f.result() for name, f in futures.items()}
 
+    def save_graph(self, builders: dict) -> dict[str, DataFrame]:
+        """Write a set of tables that depend on each other, each as soon as its inputs exist.
+
+        ``builders`` maps a table name to a function of ``get``; ``get(name)``
+        returns another table of the set once it is written. Every table gets
+        its own thread, so a table waits only for the tables it reads, not
+        for a whole stage.
+        """
+        futures = {}
+
+        def get(name: str) -> DataFrame:
+            return futures[name].result()
+
+        with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+            for name, build in builders.items():
+                futures[name] = pool.submit(lambda n=name, b=build: self.save(n, b(get)))
+            return {name: f.result() for name, f in futures.items()}
+
 
 def _letters(df: DataFrame, column: str, subgroup: str | None = None) -> DataFrame:
     cols = [F.col("system"), F.col("school"),
@@ -65,30 +83,34 @@ def preview_indicators(run: Run, inputs: Inputs, year: int = 2017,
     """Every preview indicator table, written to the run folder."""
     base_c = achievement.collapsed_base(inputs.school_base).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        first = run.save_all({
-            "pools": lambda: achievement.assign_pools(inputs.roster, base_c, year, policy),
-            "graduation_grades": lambda: graduation.graduation_grades(base_c, year, policy),
-            "ready_graduate_grades": lambda: graduation.ready_graduate_grades_preview(base_c, year, policy),
-            "chronic_absence_rates": lambda: absence.chronic_absence_rates_by_year(
-                inputs.attendance_spells, inputs.school_calendars, inputs.student_demographics,
-                [year - 1, year]),
-            "elpa_grades": lambda: elpa.elpa_grades_preview(inputs.elpa_results,
-                                                            inputs.student_demographics, year, policy),
-            "participation_rates": lambda: participation.participation_rates(base_c, inputs.roster,
-                                                                             year, policy),
-        })
-        pools, grad = first["pools"], first["graduation_grades"]
-        targets, grades = absence.absenteeism_grades(first["chronic_absence_rates"], pools, year, policy)
-        run.save_all({
-            "achievement_grades": lambda: achievement.achievement_grades_preview(base_c, pools, year, policy),
-            "growth_grades": lambda: growth.growth_grades_preview(inputs.growth_estimates, pools, year,
-                                                                  policy),
-            "absenteeism_targets": lambda: targets,
-            "absenteeism_grades": lambda: grades,
-            "participation_school": lambda: participation.participation_preview(
-                first["participation_rates"]),
-            "bottom_five": lambda: achievement.bottom_five_preview(base_c, pools, year, policy),
-            "priority_graduation": lambda: graduation.priority_graduation(pools, grad),
+        roster, growth_in = inputs.roster, inputs.growth_estimates
+        spells, calendars, demo = (inputs.attendance_spells, inputs.school_calendars,
+                                   inputs.student_demographics)
+        run.save_graph({
+            "pools": lambda get: achievement.assign_pools(roster, base_c, year, policy),
+            "graduation_grades": lambda get: graduation.graduation_grades(base_c, year, policy),
+            "ready_graduate_grades": lambda get: graduation.ready_graduate_grades_preview(
+                base_c, year, policy),
+            "chronic_absence_rates": lambda get: absence.chronic_absence_rates_by_year(
+                spells, calendars, demo, [year - 1, year]),
+            "elpa_grades": lambda get: elpa.elpa_grades_preview(inputs.elpa_results, demo, year,
+                                                                policy),
+            "participation_rates": lambda get: participation.participation_rates(base_c, roster,
+                                                                                 year, policy),
+            "achievement_grades": lambda get: achievement.achievement_grades_preview(
+                base_c, get("pools"), year, policy),
+            "growth_grades": lambda get: growth.growth_grades_preview(growth_in, get("pools"), year,
+                                                                      policy),
+            "absenteeism_targets": lambda get: absence.absenteeism_grades(
+                get("chronic_absence_rates"), get("pools"), year, policy)[0],
+            "absenteeism_grades": lambda get: absence.absenteeism_grades(
+                get("chronic_absence_rates"), get("pools"), year, policy)[1],
+            "participation_school": lambda get: participation.participation_preview(
+                get("participation_rates")),
+            "bottom_five": lambda get: achievement.bottom_five_preview(base_c, get("pools"), year,
+                                                                       policy),
+            "priority_graduation": lambda get: graduation.priority_graduation(
+                get("pools"), get("graduation_grades")),
         })
     finally:
         base_c.unpersist()
@@ -141,26 +163,36 @@ def model_indicators(run: Run, inputs: Inputs, year: int = 2017,
     """Every model indicator table, written to the run folder (the accountability file also as CSV)."""
     base_c = achievement.collapsed_base(inputs.school_base).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        pools = run.save("pools", achievement.assign_pools(inputs.roster, base_c, year, policy))
-        first = run.save_all({
-            "school_accountability": lambda: achievement.school_accountability_file(
-                base_c, inputs.roster, inputs.growth_estimates, pools, year, policy),
-            "lowest_performers": lambda: achievement.lowest_performers_model(
-                base_c, inputs.roster, inputs.growth_estimates, pools, year, policy),
-            "growth_levels": lambda: growth.growth_levels_model(inputs.growth_estimates, year),
-            "band_movement": lambda: achievement.band_movement_growth(base_c, pools, year, policy),
-            "graduation_grades": lambda: graduation.graduation_grades(base_c, year, policy),
-            "ready_graduate": lambda: graduation.ready_graduate_model(base_c, year, policy),
-            "absenteeism_indicator": lambda: absence.absenteeism_indicator_model(
+        roster, growth_in = inputs.roster, inputs.growth_estimates
+
+        def accountability(get):
+            return achievement.school_accountability_file(base_c, roster, growth_in, get("pools"),
+                                                          year, policy)
+
+        def achievement_letters(get):
+            acct = get("school_accountability")
+            write_csv(acct, run.path("school_accountability_csv"), run_date,
+                      sort_by=["system", "school", "subject", "subgroup"], dated=True)
+            return achievement.achievement_relative_model(acct, year, policy)
+
+        run.save_graph({
+            "pools": lambda get: achievement.assign_pools(roster, base_c, year, policy),
+            "school_accountability": accountability,
+            "achievement": achievement_letters,
+            "lowest_performers": lambda get: achievement.lowest_performers_model(
+                base_c, roster, growth_in, get("pools"), year, policy),
+            "growth_levels": lambda get: growth.growth_levels_model(growth_in, year),
+            "band_movement": lambda get: achievement.band_movement_growth(base_c, get("pools"), year,
+                                                                          policy),
+            "graduation_grades": lambda get: graduation.graduation_grades(base_c, year, policy),
+            "ready_graduate": lambda get: graduation.ready_graduate_model(base_c, year, policy),
+            "absenteeism_indicator": lambda get: absence.absenteeism_indicator_model(
                 inputs.attendance_spells, inputs.school_calendars, inputs.student_demographics, year,
                 policy),
-            "elpa_indicator": lambda: elpa.elpa_indicator_model(inputs.elpa_results,
-                                                                inputs.student_demographics, year, policy),
+            "elpa_indicator": lambda get: elpa.elpa_indicator_model(inputs.elpa_results,
+                                                                    inputs.student_demographics,
+                                                                    year, policy),
         })
-        acct = first["school_accountability"]
-        write_csv(acct, run.path("school_accountability_csv"), run_date,
-                  sort_by=["system", "school", "subject", "subgroup"], dated=True)
-        run.save("achievement", achievement.achievement_relative_model(acct, year, policy))
     finally:
         base_c.unpersist()
     return run.tables
