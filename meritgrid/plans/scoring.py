@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import policy as P
-from ..functions import (band_letter, ceil_share, letter_points, ratio_rounded, round_half_up,
+from ..functions import (ceil_share, letter_points, ratio_rounded, round_half_up,
                          score_letter, tenths, weighted_average_tenths)
 from ..operators import flag_bottom, to_long
 from .achievement import SCHOOL
