@@ -212,3 +212,23 @@ def test_long_view_has_six_rows_per_matrix_row(spark):
     rows = {r.indicator: r.points for r in indicator_letters_long(matrix).collect()}
     assert rows == {"achievement": 4, "growth": None, "grad": 1, "ready_grad": None,
                     "absenteeism": 0, "elpa": 3}
+
+
+def test_final_grade_overrides_by_hand(spark):
+    from meritgrid.plans.scoring import preview_scorecard
+    blended = spark.createDataFrame(
+        [(1, 1, "K8", 3.0), (1, 2, "K8", 3.5), (1, 3, "K8", 3.9), (1, 4, "HS", 0.5), (1, 5, "HS", 2.5)],
+        "system long, school long, pool string, final_average double")
+    for col in ["grade_achievement", "grade_growth", "grade_grad", "grade_ready_grad", "grade_absenteeism",
+                "grade_elpa", "total_weight"]:
+        blended = blended.withColumn(col, blended.final_average * 0)
+    part = spark.createDataFrame([(1, 1, 1), (1, 5, 0)], "system long, school long, meet_all_participation int")
+    bottom = spark.createDataFrame([(1, 2, 1), (1, 1, 0)], "system long, school long, bottom_five int")
+    support = spark.createDataFrame([(1, 1, 1), (1, 3, None)], "system long, school long, targeted_support int")
+    pools = spark.createDataFrame([(1, 1, "K8", 0), (1, 2, "K8", 0), (1, 3, "K8", 1), (1, 4, "HS", 0),
+                                   (1, 5, "HS", 0)],
+                                  "system long, school long, pool string, designation_ineligible int")
+    prio = spark.createDataFrame([(1, 4, 0), (1, 5, 0)], "system long, school long, priority_grad int")
+    out = {r.school: (r.final_grade, r.targeted_support)
+           for r in preview_scorecard(blended, part, bottom, support, pools, prio).collect()}
+    assert out == {1: ("B-", 1), 2: ("F", 0), 3: (None, 0), 4: ("D", 1), 5: ("F", 0)}
