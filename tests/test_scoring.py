@@ -232,3 +232,15 @@ def test_final_grade_overrides_by_hand(spark):
     out = {r.school: (r.final_grade, r.targeted_support)
            for r in preview_scorecard(blended, part, bottom, support, pools, prio).collect()}
     assert out == {1: ("B-", 1), 2: ("F", 0), 3: (None, 0), 4: ("D", 1), 5: ("F", 0)}
+
+
+def test_title_one_codes(spark):
+    from meritgrid.plans.scoring import title_one_flags
+    roster = spark.createDataFrame([(1, 265), (2, 4442), (1001, 7), (3, 3), (4, 4)],
+                                   "system long, school long")
+    codes = spark.createDataFrame(
+        [("001-0265", 2015), ("001-0265", 2016), ("002-4442 ", 2015), ("1001-0007", 2016),
+         ("003-x3", 2015), ("0040004", 2015)],
+        "school_code string, fiscal_year int")
+    out = {(r.system, r.school): r.title_1 for r in title_one_flags(roster, codes).collect()}
+    assert out == {(1, 265): 1, (2, 4442): 1, (1001, 7): 1, (3, 3): 0, (4, 4): 0}
