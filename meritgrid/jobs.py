@@ -62,12 +62,17 @@ def amo_reduction_targets(spark: SparkSession, data_dir: str, school_year: int =
 
 def absenteeism_grades_preview(spark: SparkSession, data_dir: str, school_year: int = YEAR) -> DataFrame:
     """Preview absenteeism letters; writes the targets and the grades tables."""
-    out = new_run_dir(spark, "absenteeism")
-    rates = write_and_reload(spark, absence.chronic_absence_rates_by_year(
-        *_spells(spark, data_dir), [school_year - 1, school_year]), f"{out}/chronic_absence_rates")
-    targets, grades = absence.absenteeism_grades(rates, _pools(spark, data_dir), school_year)
-    write_and_reload(spark, targets, f"{out}/absenteeism_targets")
-    return write_and_reload(spark, grades, f"{out}/absenteeism_grades")
+    run = pipelines.Run(spark, new_run_dir(spark, "absenteeism"))
+    pools = _pools(spark, data_dir)
+    tables = run.save_graph({
+        "chronic_absence_rates": lambda get: absence.chronic_absence_rates_by_year(
+            *_spells(spark, data_dir), [school_year - 1, school_year]),
+        "absenteeism_targets": lambda get: absence.absenteeism_grades(
+            get("chronic_absence_rates"), pools, school_year)[0],
+        "absenteeism_grades": lambda get: absence.absenteeism_grades(
+            get("chronic_absence_rates"), pools, school_year)[1],
+    })
+    return tables["absenteeism_grades"]
 
 
 def absenteeism_indicator_model(spark: SparkSession, data_dir: str) -> DataFrame:
