@@ -16,6 +16,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from meritgrid.llm.hashing import words
 from meritgrid.llm.repeats import Passages, covered, finish_repeats, flat_ranges
@@ -154,6 +155,10 @@ def _digest(table: pa.Table) -> pa.Table:
     return table.drop_columns("kept").append_column("kept_sha256", pa.array(sums, pa.string()))
 
 
+def _passages(width: int) -> Passages:
+    return Passages(width, min(8, width), _words, earlier_windows, np.uint64)
+
+
 def remove_seen_passages(docs: DataFrame, width: int = 20, digest: bool = False) -> DataFrame:
     """Drop from each text every word covered by a ``width``-word passage that starts earlier in the corpus.
 
@@ -163,8 +168,30 @@ def remove_seen_passages(docs: DataFrame, width: int = 20, digest: bool = False)
     in the same text. Null texts have no words, a null doc_id comes first, rows that
     share a doc_id are ordered by text, and other columns are ignored.
     """
-    what = Passages(width, min(8, width), _words, earlier_windows, np.uint64)
+    what, docs = _passages(width), docs.select("doc_id", "text")
     schema = "doc_id long, n_words long, n_removed long, "
     if digest:
         return finish_repeats(docs, what, lambda t, s: _digest(_kept(t, s)), schema + "kept_sha256 string")
     return finish_repeats(docs, what, lambda t, s: _text(_kept(t, s)), schema + "kept string")
+
+
+def without_seen_passages(docs: DataFrame, width: int = 20) -> DataFrame:
+    """The rows of ``docs`` with shortened texts, by the rule of ``remove_seen_passages``.
+
+    Texts without repeats stay exactly as they are; from the others the repeated words
+    go and the rest is joined by single spaces. ``n_chars`` follows the text if it is there.
+    """
+    names = docs.columns
+
+    def shorten(table: pa.Table, spans: list) -> pa.Table:
+        texts = [text if text is None or not len(own[0])
+                 else b" ".join(compress(words_ := text.encode().split(), ~covered(len(words_), own))).decode()
+                 for text, own in zip(table["text"].to_pylist(), spans, strict=True)]
+        return pa.table({"text": pa.array(texts, pa.string()), "rest": table["rest"].combine_chunks()})
+
+    rows = docs.select("doc_id", "text", F.struct(*(F.col(x) for x in names if x != "text")).alias("rest"))
+    kind = rows.schema["rest"].dataType.simpleString()
+    found = finish_repeats(rows, _passages(width), shorten, f"text string, rest {kind}").select("text", "rest.*")
+    if "n_chars" in names:
+        found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return found.select(*names)

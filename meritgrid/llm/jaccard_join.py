@@ -137,6 +137,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall:
     their own. A null doc_id stays null and names
     no class that has another id; other columns are ignored.
     """
+    return _classes(docs, n, threshold, recall).select("doc_id", "class_id", "n_links")
+
+
+def _classes(docs: DataFrame, n: int, threshold: float, recall: float) -> DataFrame:
+    """The rows of ``near_duplicates``, with text_key, a hash of the text, and has_words."""
     spark = docs.sparkSession
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     runs = math.ceil(math.log(1 - recall) / -1)  # a run misses a pair at the threshold with probability 1 / e
@@ -155,8 +160,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall:
                     chance = U64(min(2**64 - 1, int(2**64 / (threshold * len(own)))))
                     keys.append(np.unique(np.concatenate([x[x <= chance] for x in (mix(own ^ s) for s in seeds)])).view(np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(row, len(sets)), pa.array(prints, pa.int64()), pa.array(sketches, pa.binary()),
-                     pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "print", "sketch", "keys"])
+                    [batch["doc_id"].slice(row, len(sets)), batch["text_key"].slice(row, len(sets)), pa.array(prints, pa.int64()), pa.array(sketches, pa.binary()),
+                     pa.array(keys, pa.list_(pa.int64()))], names=["doc_id", "text_key", "print", "sketch", "keys"])
 
     def candidates(table: pa.Table) -> pa.Table:
         key, prints = table["key"].to_numpy(), table["print"].to_numpy()
@@ -194,8 +199,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall:
                 own = batch.slice(row, len(sets)).drop_columns("text")
                 yield own.append_column("grams", pa.array([x.tobytes() for x in sets], pa.binary()))
 
-    sketched = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-                      .mapInArrow(prepare, "doc_id long, print long, sketch binary, keys array<long>"), "sketches")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    sketched = stored(texts.withColumn("text_key", F.xxhash64("text")).mapInArrow(
+        prepare, "doc_id long, text_key long, print long, sketch binary, keys array<long>"), "sketches")
     classes = sketched.filter("print is not null").groupBy("print").agg(
         F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("members"), F.first("sketch").alias("sketch"), F.first("keys").alias("keys"))
     classes = stored(classes, "classes")
@@ -220,6 +226,20 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall:
                .join(joined.join(least, "component"), "print", "left")
                .select("print", F.coalesce("class_id", "first").alias("class_id"),
                        (F.coalesce("links", F.lit(0)) + F.col("members") - 1).alias("n_links")))
-    return sketched.select("doc_id", "print").join(classes, "print", "left").select(
+    return sketched.select("doc_id", "text_key", "print").join(classes, "print", "left").select(
         "doc_id", F.when(F.col("print").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), "text_key", F.col("print").isNotNull().alias("has_words"))
+
+
+def keep_one_of_each(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates: of each class only the first document stays.
+
+    First is the least doc_id, nulls last, then the least hash of the text. Texts
+    without words stay, but of rows that share doc_id and text only one does.
+    """
+    found = _classes(docs, n, threshold, 0.9999).withColumn("__id", F.coalesce("doc_id", F.lit(2**63 - 1)))
+    own = F.struct("__id", F.col("text_key").alias("__key"))
+    first = found.filter("has_words").groupBy("class_id").agg(F.min(own).alias("own")).select("own.*")
+    kept = first.union(found.filter("not has_words").select("__id", F.col("text_key").alias("__key")).distinct())
+    rows = docs.withColumn("__id", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))).withColumn("__key", F.xxhash64("text"))
+    return rows.join(kept, ["__id", "__key"], "left_semi").dropDuplicates(["__id", "__key"]).select(*docs.columns)

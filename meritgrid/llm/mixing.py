@@ -95,3 +95,13 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: Column, block: int, s
     slot = F.floor(turn / quota) * period + F.element_at(slots, (turn % quota + 1).cast("int"))
     return (placed.withColumn("mix_slot", slot.cast("long")).withColumn("mix_start", start.cast("long"))
             .drop(*names.values(), "__mix_at"))
+
+
+def in_mixed_order(docs: DataFrame, block: int, power: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, unchanged, sorted across and within partitions by their place in the mixture.
+
+    Sources are weighted by their characters to a power; written files keep the order.
+    """
+    chars = F.length("text")
+    mixed = mix_sources(docs, flattened_weights(docs, chars, power), chars, block)
+    return mixed.repartitionByRange("mix_slot", "mix_start").sortWithinPartitions("mix_slot", "mix_start").select(*docs.columns)

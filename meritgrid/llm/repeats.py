@@ -143,13 +143,14 @@ def _spans(first: np.ndarray, repeated: np.ndarray, windows: np.ndarray, width:
 
 
 def finish_repeats(docs: DataFrame, what: Passages, finish: Finish, schema: str) -> DataFrame:
-    """Find the repeats in ``docs`` (doc_id, text) and let ``finish`` turn them into rows.
+    """Find the repeats in ``docs`` (doc_id, text, and ``rest`` for ``finish`` if it is there) and make rows of them.
 
     ``finish`` gets the documents of one part, in order, and for each the starts
     and ends of its repeated stretches. It is called for every document.
     """
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    parts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                        *(["rest"] if "rest" in docs.columns else []))
     parts = parts.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(2 * shards)).cast("int")).groupBy("part")
 
     def anchors(table: pa.Table) -> pa.Table:

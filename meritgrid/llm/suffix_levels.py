@@ -114,6 +114,7 @@ def remove_seen_bytes(docs: DataFrame, width: int = 100, digest: bool = False) -
     Null texts count as empty, a null doc_id comes first, rows that share a
     doc_id are ordered by text, and other columns are ignored.
     """
+    docs = docs.select("doc_id", "text")
     what = Passages(width, min(32, width), _bytes, _earlier_windows, np.uint8)
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, "
     if digest:
