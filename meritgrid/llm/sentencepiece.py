@@ -16,9 +16,10 @@ before leaves both as they are; one piece fits at every place.
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from meritgrid.llm.repeats import flat_ranges
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 #: Words that a task remembers; beyond that it starts afresh and encodes returning words again.
-REMEMBERED = 750_000
+REMEMBERED = 1_500_000
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -40,6 +41,14 @@ def read_model(path: str | None = None) -> bytes:
         return file.read()
 
 
+class Numbers(dict):
+    """Numbers words in the order in which they are first asked for."""
+
+    def __missing__(self, word: str) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class Pieces:
     """A model's vocabulary, and the encoding of sorted words with it."""
 
@@ -49,9 +58,9 @@ class Pieces:
         rules, kind = proto.normalizer_spec, proto.trainer_spec.model_type
         if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not rules.escape_whitespaces:
             raise ValueError("models that rewrite their text are not supported")
-        if kind not in (1, 2) or proto.trainer_spec.treat_whitespace_as_suffix:
+        if kind not in (1, 2) or proto.trainer_spec.treat_whitespace_as_suffix or not rules.add_dummy_prefix:
             raise ValueError("only unigram and byte-pair models with leading blanks are supported")
-        self.merges, self.prefix = kind == 2, rules.add_dummy_prefix
+        self.merges = kind == 2
         pieces = list(proto.pieces)
         self.unknown = next(i for i, p in enumerate(pieces) if p.type == UNKNOWN)
         self.bytes = {int(p.piece[3:5], 16): i for i, p in enumerate(pieces) if p.type == BYTE}
@@ -60,7 +69,7 @@ class Pieces:
             raise ValueError("pieces that span words are not supported")
         self.ids, self.scores, self.texts = usable, [p.score for p in pieces], [p.piece for p in pieces]
         self.lowest = min((p.score for p in pieces if p.type == NORMAL), default=0.0) - 10.0
-        self.fits: dict[tuple[str, str], bool] = {}
+        self.fits: dict[str, dict[str, bool]] = defaultdict(dict)
         self._forget()
         self._automaton()
         plain = [b"" if p.type in (CONTROL, UNKNOWN) else bytes([int(p.piece[3:5], 16)]) if p.type == BYTE
@@ -71,19 +80,19 @@ class Pieces:
         self.plain_at = np.cumsum(self.plain_size) - self.plain_size
 
     def _forget(self) -> None:
-        """Drop all encoded words; ``known`` maps each to its place in ``sizes`` and ``at``, which point into ``pool``."""
-        self.known: dict[str, int] = {}
+        """Drop all encoded words; ``known`` numbers them for ``sizes`` and ``at``, which point into ``pool``."""
+        self.known = Numbers()
         self.pool, self.sizes, self.at = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def look_up(self, words: list[list[str]]) -> np.ndarray:
-        """The places of all words, encoding those that are new."""
+        """The numbers of all words, encoding those that are new."""
         if len(self.known) > REMEMBERED:
             self._forget()
-        new = set().union(*words).difference(self.known)
-        if new:
-            self._encode(sorted(new))
-        known = self.known
-        return np.fromiter(map(known.__getitem__, chain.from_iterable(words)), np.int32, sum(map(len, words)))
+        first = len(self.known)
+        found = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), np.int32, sum(map(len, words)))
+        if len(self.known) > first:
+            self._encode(list(islice(reversed(self.known), len(self.known) - first))[::-1])
+        return found
 
     def _automaton(self) -> None:
         """States are prefixes of pieces; each knows the pieces that end in it, longest first."""
@@ -114,15 +123,17 @@ class Pieces:
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
     def _fit(self, before: str, piece: str) -> bool:
-        fit = self.fits[before, piece] = self._merged(before + piece) == ([before, piece] if before else [piece])
+        fit = self.fits[before][piece] = self._merged(before + piece) == ([before, piece] if before else [piece])
         return fit
 
     def _encode(self, words: list[str]) -> None:
-        """Add sorted words to ``known``; each starts from its common prefix with the last."""
+        """Encode new words, sorted, so that each starts from its common prefix with the last."""
         moves, ends, fits, merges, last_word = self.moves, self.ends, self.fits, self.merges, ""
         states, last, score = [0], [""], [0.0]
         flat, sizes = [], []
-        for word in words:
+        marked = [MARK + x.replace(" ", MARK) for x in words]
+        order = sorted(range(len(words)), key=marked.__getitem__)
+        for word in map(marked.__getitem__, order):
             keep, most = 0, min(len(word), len(last_word))
             while keep < most and word[keep] == last_word[keep]:
                 keep += 1
@@ -137,7 +148,7 @@ class Pieces:
                 if merges:
                     for piece in ends[state]:
                         before = last[place + 1 - len(piece)]
-                        fit = fits.get((before, piece))
+                        fit = fits[before].get(piece)
                         if fit or fit is None and self._fit(before, piece):
                             found = piece
                             break
@@ -164,12 +175,11 @@ class Pieces:
             ids.reverse()
             flat += ids
             sizes.append(len(ids))
-            self.known[word] = len(self.known)
             last_word = word
-        at = np.cumsum(sizes) - sizes + len(self.pool)
+        place = np.argsort(order)
+        self.at = np.concatenate([self.at, (np.cumsum(sizes) - sizes + len(self.pool))[place]])
+        self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int32)[place]])
         self.pool = np.concatenate([self.pool, np.array(flat, np.int32)])
-        self.sizes = np.concatenate([self.sizes, np.array(sizes, np.int32)])
-        self.at = np.concatenate([self.at, at])
 
 
 @lru_cache(maxsize=2)
@@ -177,31 +187,25 @@ def _pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
-def _marked(text: str, prefix: bool) -> list[str]:
-    """The words of a text, each with the blanks before it as marks."""
-    if not text:
-        return []
-    parts = text.split(" ")
-    if not prefix:
-        head, parts = parts[:1], parts[1:]
-    else:
-        head = []
+def _words(text: str | None) -> list[str]:
+    """The words of a text, each with the blanks before it except the last, which all words have."""
+    parts = text.split(" ") if text else []
     if "" not in parts:
-        return [x for x in head if x] + [MARK + x for x in parts]
-    words, marks = [x for x in head if x], MARK
+        return parts
+    words, blanks = [], ""
     for part in parts[:-1]:
         if part:
-            words.append(marks + part)
-            marks = MARK
+            words.append(blanks + part)
+            blanks = ""
         else:
-            marks += MARK
-    return [*words, marks + parts[-1]]
+            blanks += " "
+    return [*words, blanks + parts[-1]]
 
 
 def encode_texts(texts: list[str | None], model: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of all texts behind each other, and where each text starts."""
     pieces = _pieces(model)
-    words = [_marked(x, pieces.prefix) if x else [] for x in texts]
+    words = [_words(x) for x in texts]
     which = pieces.look_up(words)
     counts = np.fromiter(map(len, words), np.int64, len(words))
     lengths = pieces.sizes[which]
@@ -216,13 +220,10 @@ def decode_ids(tokens: np.ndarray, offsets: np.ndarray, model: bytes) -> tuple[n
     sizes = pieces.plain_size[tokens]
     data = pieces.plain[flat_ranges(pieces.plain_at[tokens], sizes)]
     ends = np.concatenate([[0], np.cumsum(sizes)])[offsets]
-    if pieces.prefix:
-        full = np.flatnonzero(offsets[1:] > offsets[:-1])
-        first = ends[:-1][full]
-        keep = np.ones(len(data), bool)
-        keep[first[data[first] == 32]] = False
-        data = data[keep]
-        ends = np.concatenate([[0], np.cumsum(keep)])[ends]
+    first = ends[:-1][offsets[1:] > offsets[:-1]]
+    keep = np.ones(len(data), bool)
+    keep[first[data[first] == 32]] = False  # the blank that stands before every text
+    data, ends = data[keep], np.concatenate([[0], np.cumsum(keep)])[ends]
     return data, ends
 
 
