@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from meritgrid.llm.hashing import U64, text_slices, words
 from meritgrid.llm.storage import shared_folder
 
-SLICE = 1 << 22
+SLICE = 1 << 20
 
 
 class Model(NamedTuple):
