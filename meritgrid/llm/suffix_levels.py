@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from meritgrid.llm.hashing import BYTE_VALUES
 from meritgrid.llm.repeats import Passages, covered, finish_repeats, flat_ranges
 
-BATCH_SUFFIXES = 1 << 15
+BATCH_SUFFIXES = 1 << 16
 
 
 class SuffixLevels:
@@ -31,7 +31,7 @@ class SuffixLevels:
 
     def __init__(self, width: int):
         self.width = width
-        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
+        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # text, suffixes, heads
 
     def _heads(self, text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
         """The compared bytes of each suffix, as fixed-width strings."""
@@ -48,23 +48,23 @@ class SuffixLevels:
         heads = heads[order]
         seen = np.zeros(len(place), bool)
         seen[1:] = heads[1:] == heads[:-1]
-        for old_text, old_suffixes in self.levels:
-            old = self._heads(old_text, old_suffixes)
+        for _, _, old in self.levels:
             at = np.minimum(np.searchsorted(old, heads), len(old) - 1)
             seen |= old[at] == heads
         if not seen.all():
-            self._keep(text, place[order[~seen]])
+            self._keep(text, place[order[~seen]], heads[~seen])
         found = np.zeros(len(place), bool)
         found[order] = seen
         return found
 
-    def _keep(self, text: np.ndarray, suffixes: np.ndarray) -> None:
+    def _keep(self, text: np.ndarray, suffixes: np.ndarray, heads: np.ndarray) -> None:
         while self.levels and len(self.levels[-1][1]) <= 2 * len(suffixes):
-            old_text, old_suffixes = self.levels.pop()
+            old_text, old_suffixes, old_heads = self.levels.pop()
             suffixes = np.concatenate([old_suffixes, suffixes + len(old_text)])
-            text = np.concatenate([old_text, text])
-            suffixes = suffixes[np.argsort(self._heads(text, suffixes), kind="stable")]
-        self.levels.append((text, suffixes))
+            text, heads = np.concatenate([old_text, text]), np.concatenate([old_heads, heads])
+            order = np.argsort(heads, kind="stable")  # merges the two sorted runs
+            suffixes, heads = suffixes[order], heads[order]
+        self.levels.append((text, suffixes, heads))
 
 
 def _earlier_windows(texts: list[np.ndarray], width: int) -> np.ndarray:
