@@ -76,8 +76,15 @@ def absenteeism_grades_preview(spark: SparkSession, data_dir: str, school_year:
 
 
 def absenteeism_indicator_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model absenteeism indicator (chronic plus severe, re-keyed prior year)."""
-    return absence.absenteeism_indicator_model(*_spells(spark, data_dir), YEAR)
+    """Model absenteeism indicator (chronic and severe absence together, re-keyed prior year)."""
+    rows = absence.absenteeism_indicator_model(*_spells(spark, data_dir), YEAR)
+    table = rows.selectExpr(
+        "system", "school", "subgroup", "n_students AS enrolled", "pct_chronically_absent",
+        "pct_prior AS pct_chronically_absent_prior", "AMO_target", "AMO_target_4", "lower_bound_ci",
+        "grade_absenteeism_abs AS grade_absenteeism", "grade_absenteeism_reduction")
+    path = f"{new_run_dir(spark, 'absenteeism-indicator')}/table"
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
 
 
 def late_spell_audit(spark: SparkSession, data_dir: str) -> DataFrame:

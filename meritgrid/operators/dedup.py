@@ -10,10 +10,7 @@ def keep_best(df: DataFrame, keys, order: list[Column], carry: list[Column] = ()
     """One row per key: the row that is largest by ``order``, compared left to right.
 
     An aggregate of ``max(struct(order..., carry...))``: it combines partially
-    before the shuffle, so repeated rows collapse early. Spark runs a ``max``
-    over a struct as a sort-based aggregate; for large inputs with bounded
-    non-negative integer fields, packing the order into one bigint (see
-    ``plans.absence.dedup_spells``) makes it a hash aggregate. Rows tied on
+    before the shuffle, so repeated rows collapse early. Rows tied on
     every ``order`` field are resolved by the ``carry`` fields, so the result
     is deterministic. The output has ``keys`` and the struct's fields.
     """

@@ -9,8 +9,7 @@ Partitioning and skew: the spell table is the largest input, one school (the
 statewide virtual school) holds about a tenth of it, and any one key or group
 of copies may be far hotter. Every step that reduces rows is an aggregate
 that combines map-side before its shuffle: the spell deduplication is a
-``max`` over the preference order packed into one bigint (a hash aggregate),
-so repeated records collapse before they move; per-student totals, per-school counts and per-district audits are
+``max`` over the preference order, so repeated records collapse before they move; per-student totals, per-school counts and per-district audits are
 partial aggregates too. The one join keyed by school (the calendar) is salted
 by student, so the hot school spreads over many tasks; the demographic join
 is keyed by student.
@@ -44,70 +43,21 @@ def spell_preference():
             F.col("instructional_program_num")]
 
 
-FIELD_BITS = 20
-FIELD_LIMIT = 1 << FIELD_BITS
-
-
-def _order_fields():
-    return (F.col("isp_days"), F.coalesce(F.col("cnt_total"), F.lit(0)),
-            F.col("instructional_program_num").cast("long"))
-
-
-def _packable():
-    """True when every preference field fits its 20-bit slot (day counts always do)."""
-    ok = None
-    for c in _order_fields():
-        cond = c.between(0, FIELD_LIMIT - 1)
-        ok = cond if ok is None else ok & cond
-    return F.coalesce(ok, F.lit(False))
-
-
-def _packed():
-    """The preference order as one bigint: days, then absences, then program, 20 bits each."""
-    days, absences, program = _order_fields()
-    return (F.shiftleft(days, 2 * FIELD_BITS) + F.shiftleft(absences, FIELD_BITS) + program)
-
-
-def _unpack(packed: str):
-    mask = FIELD_LIMIT - 1
-    p = F.col(packed)
-    return [F.shiftright(p, 2 * FIELD_BITS).alias("isp_days"),
-            F.shiftright(p, FIELD_BITS).bitwiseAND(F.lit(mask)).alias("n_absences"),
-            p.bitwiseAND(F.lit(mask)).cast("int").alias("instructional_program_num")]
-
-
 def dedup_spells(spells: DataFrame, with_codes: bool = False) -> DataFrame:
     """One record per spell: most enrolled days, then most absences, then highest program.
 
-    The preference order is packed into one bigint, so the deduplication is
-    a primitive ``max`` hash aggregate that combines repeated records
-    map-side (a ``max`` over a struct would fall back to a sort-based
-    aggregate). With ``with_codes`` each kept spell also gets one flag per
-    ethnic-origin code, true when any record tied at the top carries the
-    exact code: ``max(2 * packed + flag)`` keeps the top order in its high
-    bits and the OR of the tied records' flags in its low bit. Spells with a
-    value outside the 20-bit slots (never a real day count) are deduplicated
-    exactly by the struct-based ``dedup_with_codes`` instead.
+    With ``with_codes`` each kept spell also gets one flag per ethnic-origin code.
+    Among records tied on the preference order the alphabetically last exact code
+    counts; other values count only if no tied record has a code. One ``max`` over
+    the whole order combines repeated records before they move, so the table is
+    read and shuffled once.
     """
-    scoped = spells_in_scope(spells)
-    ok = _packable()
-    aggs = [F.max(F.when(ok, _packed())).alias("_p"), F.count_if(~ok).alias("_bad")]
-    codes = [code for _, code in P.ETHNIC_CODES] if with_codes else []
-    for code in codes:
-        flagged = F.lit(2) * _packed() + is_code("ethnic_origin", code).cast("long")
-        aggs.append(F.max(F.when(ok, flagged)).alias(f"_c_{code}"))
-    agg = scoped.groupBy(*SPELL_KEYS).agg(*aggs)
-    fast = agg.where(F.col("_bad") == 0).select(
-        *SPELL_KEYS, *_unpack("_p"),
-        *[(F.col(f"_c_{code}").bitwiseAND(F.lit(1)) == 1).alias(f"eth_{code}") for code in codes])
-    # Only the out-of-range records (none in real extracts) are shuffled to find their spells.
-    odd_keys = scoped.where(~ok).select(*SPELL_KEYS).distinct()
-    odd_rows = scoped.join(odd_keys, SPELL_KEYS, "left_semi")
-    odd = (dedup_with_codes(odd_rows) if with_codes
-           else keep_best(odd_rows, SPELL_KEYS, spell_preference()))
-    odd = odd.select(*SPELL_KEYS, "isp_days", F.col("n_absences").cast("long").alias("n_absences"),
-                     "instructional_program_num", *[f"eth_{code}" for code in codes])
-    return fast.unionByName(odd)
+    codes = [code for _, code in P.ETHNIC_CODES]
+    code = F.when(F.col("ethnic_origin").isin(codes), F.col("ethnic_origin")).alias("_code")
+    kept = keep_best(spells_in_scope(spells), SPELL_KEYS, spell_preference(), [code] if with_codes else [])
+    flags = [is_code("_code", c).alias(f"eth_{c}") for c in codes] if with_codes else []
+    return kept.select(*SPELL_KEYS, "isp_days", F.col("n_absences").cast("long").alias("n_absences"),
+                       "instructional_program_num", *flags)
 
 
 def spell_dedup(spells: DataFrame) -> DataFrame:
@@ -124,26 +74,6 @@ def calendar_days(calendars: DataFrame) -> DataFrame:
             .agg(F.max("instructional_days").alias("instructional_days")))
 
 
-def dedup_with_codes(spells: DataFrame) -> DataFrame:
-    """Kept spells with one flag per ethnic-origin code, for any field values.
-
-    A flag is true when any of the records tied at the top of the preference
-    order carries the exact code: ``max(struct(order..., flag))`` picks, among
-    the top records, one whose flag is true if there is one. Repeats of one
-    record that differ only in a dirty code (NULL or lower case) therefore do
-    not hide the clean code. A struct ``max`` runs as a sort-based aggregate;
-    batch jobs use the packed form in ``dedup_spells`` and send only spells
-    with out-of-range values here. Streams use it directly.
-    """
-    order = spell_preference()
-    aggs = [F.max(F.struct(*order)).alias("_best")]
-    for _, code in P.ETHNIC_CODES:
-        pick = F.max(F.struct(*order, is_code("ethnic_origin", code).alias("_f")))
-        aggs.append(pick.getField("_f").alias(f"eth_{code}"))
-    kept = spells_in_scope(spells).groupBy(*SPELL_KEYS).agg(*aggs)
-    return kept.select(*SPELL_KEYS, "_best.*", *[f"eth_{code}" for _, code in P.ETHNIC_CODES])
-
-
 def student_totals(spells: DataFrame, years=None, with_ethnicity: bool = False) -> DataFrame:
     """Absences and enrolled days per year, school, grade and student over kept spells.
 
@@ -398,15 +328,13 @@ def absenteeism_indicator_model(spells, calendars, demographics, school_year: in
     lower confidence bound against the targets.
     """
     counts = model_absence_counts(spells, calendars, demographics, [school_year - 1, school_year])
-    counts = counts.withColumn(
-        "pct_chronically_absent",
-        pct(F.col("num_chronic") + F.col("num_severe"), "total_students_w_abs"))
-    prior = rekey_schools(counts.where(F.col("school_year") == school_year - 1))
-    prior = prior.select("system", "school", "subgroup",
-                         F.col("total_students_w_abs").alias("n_prior"),
-                         F.col("pct_chronically_absent").alias("pct_prior"))
-    # Two prior schools can land on one key only if the crosswalk collides; keep the larger.
-    prior = keep_best(prior, ["system", "school", "subgroup"], [F.col("n_prior"), F.col("pct_prior")])
+    share = pct(F.col("num_chronic") + F.col("num_severe"), "total_students_w_abs")
+    # Prior schools that meet on one key after the move add up.
+    keys = ["system", "school", "subgroup"]
+    prior = rekey_schools(counts.where(F.col("school_year") == school_year - 1)).groupBy(*keys).agg(
+        *[F.sum(c).alias(c) for c in ("total_students_w_abs", "num_chronic", "num_severe")])
+    prior = prior.select(*keys, F.col("total_students_w_abs").alias("n_prior"), share.alias("pct_prior"))
+    counts = counts.withColumn("pct_chronically_absent", share)
     targets = reduction_targets(prior, policy)
     current = counts.where(F.col("school_year") == school_year).drop("school_year")
     graded = (current.join(targets.drop("n_prior"), ["system", "school", "subgroup"], "left")

@@ -10,9 +10,9 @@ WITH ranked AS (
 spells AS (
   SELECT school_year, district_no, school_no, student_key, grade, begin_date, end_date,
          max(isp_days) AS isp_days, max(coalesce(cnt_total, 0)) AS n_absences,
-         bool_or(coalesce(ethnic_origin = 'B', false)) AS b, bool_or(coalesce(ethnic_origin = 'H', false)) AS h,
-         bool_or(coalesce(ethnic_origin = 'N', false)) AS n, bool_or(coalesce(ethnic_origin = 'P', false)) AS p,
-         bool_or(coalesce(ethnic_origin = 'A', false)) AS a, bool_or(coalesce(ethnic_origin = 'W', false)) AS w
+         coalesce(max(ethnic_origin) FILTER (ethnic_origin IN ('A', 'B', 'H', 'N', 'P', 'W')) = 'B', false) AS b, coalesce(max(ethnic_origin) FILTER (ethnic_origin IN ('A', 'B', 'H', 'N', 'P', 'W')) = 'H', false) AS h,
+         coalesce(max(ethnic_origin) FILTER (ethnic_origin IN ('A', 'B', 'H', 'N', 'P', 'W')) = 'N', false) AS n, coalesce(max(ethnic_origin) FILTER (ethnic_origin IN ('A', 'B', 'H', 'N', 'P', 'W')) = 'P', false) AS p,
+         coalesce(max(ethnic_origin) FILTER (ethnic_origin IN ('A', 'B', 'H', 'N', 'P', 'W')) = 'A', false) AS a, coalesce(max(ethnic_origin) FILTER (ethnic_origin IN ('A', 'B', 'H', 'N', 'P', 'W')) = 'W', false) AS w
   FROM ranked WHERE rk = 1
   GROUP BY school_year, district_no, school_no, student_key, grade, begin_date, end_date),
 students AS (

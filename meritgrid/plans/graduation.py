@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 from .. import policy as P
 from ..functions import (band_letter, best_letter, pct, product_pct, step_up, target_letter_up,
                          vs_prior_letter, wilson_upper)
-from ..operators import sum_counts
 from .achievement import SCHOOL, harmonized
 
 KEYS = ["system", "school", "subgroup"]
 
 
 def measure_counts(base_c: DataFrame, subject: str, counts, years) -> DataFrame:
-    """Counts of one measure per year, school and canonical subgroup (NULL adds as 0)."""
+    """Counts of one measure per year, school and canonical subgroup (NULL if no row has the count)."""
     rows = harmonized(base_c.where((F.col("subject") == subject) & F.col("year").isin(list(years))))
-    return sum_counts(rows, ["year", *KEYS], counts)
+    return rows.groupBy("year", *KEYS).agg(*[F.sum(c).cast("long").alias(c) for c in counts])
 
 
 def graduation_grades(base_c: DataFrame, year: int = 2017, policy: P.Policy = P.PREVIEW) -> DataFrame:

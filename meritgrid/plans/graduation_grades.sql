@@ -8,8 +8,8 @@ WITH base AS (
          max(n_ready_grad) AS n_ready_grad, max(n_21_and_above) AS n_21_and_above
   FROM school_base GROUP BY year, system, school, subject, grade, subgroup),
 grad AS (
-  SELECT year, system, school, label AS subgroup, sum(coalesce(grad_cohort, 0)) AS cohort,
-         sum(coalesce(grad_count, 0)) AS grads, sum(coalesce(n_ready_grad, 0)) AS ready
+  SELECT year, system, school, label AS subgroup, sum(grad_cohort) AS cohort,
+         sum(grad_count) AS grads, sum(n_ready_grad) AS ready
   FROM (SELECT *, CASE subgroup
            WHEN 'All Students' THEN 'All Students'
            WHEN 'Black/Hispanic/Native American' THEN 'Black/Hispanic/Native American'

@@ -201,8 +201,8 @@ def title_one_flags(roster: DataFrame, title_one: DataFrame) -> DataFrame:
     """1 when the school's system-school code is on the Title I list, else 0."""
     code = F.trim(F.col("school_code"))
     listed = (title_one.where(code.rlike(r"^\d+-\d+$"))
-              .select(F.regexp_extract(code, r"^(\d+)-(\d+)$", 1).cast("long").alias("system"),
-                      F.regexp_extract(code, r"^(\d+)-(\d+)$", 2).cast("long").alias("school"))
+              .select(F.regexp_extract(code, r"^(\d+)-(\d+)$", 1).try_cast("long").alias("system"),
+                      F.regexp_extract(code, r"^(\d+)-(\d+)$", 2).try_cast("long").alias("school"))
               .distinct().withColumn("_listed", F.lit(1)))
     rows = roster.select(*SCHOOL).join(listed, SCHOOL, "left")
     return rows.select(*SCHOOL, F.coalesce(F.col("_listed"), F.lit(0)).cast("int").alias("title_1"))

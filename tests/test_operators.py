@@ -151,15 +151,14 @@ def test_a_hot_group_of_copies(spark):
 def test_spell_dedup_combines_before_the_shuffle(spark, sf_small):
     from meritgrid import jobs
     plan = jobs.chronic_absence_rates(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
-    hash_partial = [line for line in plan.splitlines()
-                    if "HashAggregate(keys=[school_year" in line and "begin_date" in line
-                    and "partial_max(CASE WHEN" in line]
-    assert hash_partial, "the spell dedup should be a partial hash aggregate"
+    partial = [line for line in plan.splitlines() if "Aggregate(key=[school_year" in line
+               and "begin_date" in line and "partial_max(" in line]
+    assert len(partial) == 1 and plan.count("attendance_spells") == 1
     assert "xxhash64(student_key" in plan
 
 
-def test_out_of_range_values_take_the_exact_path(spark):
-    # Day counts beyond the packed range (a data error) still dedup by the same order.
+def test_large_values_and_tied_codes(spark):
+    # Day counts of any size dedup by the same order; of tied codes the last counts.
     big = 1 << 21
     df = spells(spark, [(1, "05", None, big, 3), (1, "05", "B", big, 3), (1, "05", "W", 10, 99),
                         (1, "07", "A", 30, 2), (2, "07", None, 30, 2)])
@@ -169,6 +168,18 @@ def test_out_of_range_values_take_the_exact_path(spark):
     codes = {r.grade: (r.eth_B, r.eth_W, r.eth_A)
              for r in absence.dedup_spells(df, with_codes=True).collect()}
     assert codes == {"05": (True, False, False), "07": (False, False, False)}
+    tied = absence.dedup_spells(spells(spark, [(1, "05", c, 90, 3) for c in ("B", "W", "w", None)]), with_codes=True)
+    assert [(r.eth_B, r.eth_W) for r in tied.collect()] == [(False, True)]
+
+
+def test_a_day_may_arrive_in_parts(spark, tmp_path):
+    from meritgrid.streaming.spells import apply_spell_batches
+    rows = spells(spark, [(1, "05", "B", 180, 4), (1, "06", "W", 170, 9), (1, "07", "W", 90, 1)]).withColumn("_batch", F.lit("2017-06-20"))
+    first, second = rows.where("grade = '05'"), rows.where("grade <> '05'")
+    for i, parts in enumerate([[first, second], [second, first, second], [rows]]):
+        for part in parts:
+            summary = apply_spell_batches(spark, f"{tmp_path}/{i}", part)
+        assert sorted((r.grade, r.isp_days) for r in summary.collect()) == [("05", 180), ("06", 170), ("07", 90)]
 
 
 def test_approximate_distinct_students_within_five_percent(spark, sf_small):
@@ -200,3 +211,15 @@ def test_period_rollup_adds_a_pooled_row(spark):
                  period_rollup(df, ["school"], "year", ["n", "k"], "3 Year").collect())
     assert out == [(1, "2016", 10, 4), (1, "2017", 20, 0), (1, "3 Year", 30, 4),
                    (2, "2017", 5, 1), (2, "3 Year", 5, 1)]
+
+
+def test_prior_schools_that_meet_after_the_move_add_up(spark, monkeypatch):
+    # Made-up counts: school 116 of district 792 moves to 797, where a school 116 exists already.
+    rows = [(2016, 792, 116, "All Students", 100, 10, 0), (2016, 797, 116, "All Students", 300, 60, 30),
+            (2017, 797, 116, "All Students", 400, 40, 20)]
+    counts = spark.createDataFrame(rows, "school_year int, system long, school long, subgroup string, "
+                                         "total_students_w_abs long, num_chronic long, num_severe long")
+    monkeypatch.setattr(absence, "model_absence_counts", lambda *_: counts)
+    row = absence.absenteeism_indicator_model(None, None, None).first()
+    assert (row.n_students, row.pct_chronically_absent, row.pct_prior) == (400, 15.0, 25.0)
+    assert (row.AMO_target, row.AMO_target_4, row.grade_absenteeism_abs) == (23.4, 21.9, "C")
