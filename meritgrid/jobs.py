@@ -459,22 +459,10 @@ def gap_score(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- incremental tables -------------------------------------------------------
 
 def attendance_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-student absence summary merged extract day by extract day.
-
-    The extract days are applied in date order, a quarter of days per run, and
-    the last run is repeated to show that reapplying batches changes nothing.
-    """
-    from pyspark.sql import functions as F
+    """Per-student absence summary, merged from extract days of enrollment spells."""
     from .streaming.spells import apply_spell_batches, extract_day
     root = new_run_dir(spark, "absence-summary")
-    batches = extract_day(read_table(spark, data_dir, "attendance_spells"))
-    day = F.to_date(F.col("_batch"))
-    quarter = F.concat(F.year(day).cast("string"), F.lit("Q"), F.quarter(day).cast("string"))
-    quarters = [r[0] for r in batches.select(quarter.alias("q")).distinct().orderBy("q").collect()]
-    summary = None
-    for q in quarters:
-        summary = apply_spell_batches(spark, root, batches.where(quarter <= q))
-    summary = apply_spell_batches(spark, root, batches)
+    summary = apply_spell_batches(spark, root, extract_day(read_table(spark, data_dir, "attendance_spells")))
     return summary.select("school_year", "district_no", "school_no", "grade", "student_key",
                           "n_absences", "isp_days", "n_spells")
 
