@@ -4,6 +4,7 @@
 (``roster.parquet``, ``school_base.parquet``, ...). Jobs that must store
 tables write them under a fresh folder in the session's shared work folder
 (``spark.checkpoint.dir``) and return a DataFrame over the stored result.
+Jobs that rate one year take it as an argument.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ def _base(spark, data_dir):
     return achievement.collapsed_base(read_table(spark, data_dir, "school_base"))
 
 
-def _pools(spark, data_dir, base_c=None, policy=P.PREVIEW):
+def _pools(spark, data_dir, year, base_c=None, policy=P.PREVIEW):
     base_c = base_c if base_c is not None else _base(spark, data_dir)
-    return achievement.assign_pools(read_table(spark, data_dir, "roster"), base_c, YEAR, policy)
+    return achievement.assign_pools(read_table(spark, data_dir, "roster"), base_c, year, policy)
 
 
 def _spells(spark, data_dir):
@@ -63,7 +64,7 @@ def amo_reduction_targets(spark: SparkSession, data_dir: str, school_year: int =
 def absenteeism_grades_preview(spark: SparkSession, data_dir: str, school_year: int = YEAR) -> DataFrame:
     """Preview absenteeism letters; writes the targets and the grades tables."""
     run = pipelines.Run(spark, new_run_dir(spark, "absenteeism"))
-    pools = _pools(spark, data_dir)
+    pools = _pools(spark, data_dir, school_year)
     tables = run.save_graph({
         "chronic_absence_rates": lambda get: absence.chronic_absence_rates_by_year(
             *_spells(spark, data_dir), [school_year - 1, school_year]),
@@ -75,9 +76,9 @@ def absenteeism_grades_preview(spark: SparkSession, data_dir: str, school_year:
     return tables["absenteeism_grades"]
 
 
-def absenteeism_indicator_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def absenteeism_indicator_model(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Model absenteeism indicator (chronic and severe absence together, re-keyed prior year)."""
-    rows = absence.absenteeism_indicator_model(*_spells(spark, data_dir), YEAR)
+    rows = absence.absenteeism_indicator_model(*_spells(spark, data_dir), year)
     table = rows.selectExpr(
         "system", "school", "subgroup", "n_students AS enrolled", "pct_chronically_absent",
         "pct_prior AS pct_chronically_absent_prior", "AMO_target", "AMO_target_4", "lower_bound_ci",
@@ -118,46 +119,46 @@ def subgroup_grid_completion(spark: SparkSession, data_dir: str, school_year: in
 
 # --- English proficiency ----------------------------------------------------
 
-def decode_time_in_program(spark: SparkSession, data_dir: str) -> DataFrame:
+def decode_time_in_program(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Whole years in the English-learner program decoded from the irregular time codes."""
-    return elpa.decode_time_in_program(read_table(spark, data_dir, "elpa_results"), YEAR)
+    return elpa.decode_time_in_program(read_table(spark, data_dir, "elpa_results"), year)
 
 
-def elpa_student_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def elpa_student_dedup(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Current-year proficiency records at each student's top composite, with the prior-year score."""
-    return elpa.elpa_student_dedup(read_table(spark, data_dir, "elpa_results"), YEAR)
+    return elpa.elpa_student_dedup(read_table(spark, data_dir, "elpa_results"), year)
 
 
-def elpa_exit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def elpa_exit_rate(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Tenure-weighted share of English learners reaching the exit level, per school and subgroup."""
     return elpa.elpa_exit_rate(read_table(spark, data_dir, "elpa_results"),
-                               read_table(spark, data_dir, "student_demographics"), YEAR)
+                               read_table(spark, data_dir, "student_demographics"), year)
 
 
-def elpa_growth_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def elpa_growth_rate(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Share of English learners whose composite rose by the growth standard, with the model's letter."""
     return elpa.elpa_growth_rate(read_table(spark, data_dir, "elpa_results"),
-                                 read_table(spark, data_dir, "student_demographics"), YEAR)
+                                 read_table(spark, data_dir, "student_demographics"), year)
 
 
-def elpa_grades_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def elpa_grades_preview(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """English-proficiency letter per school and subgroup with the preview's cut points."""
     return elpa.elpa_grades_preview(read_table(spark, data_dir, "elpa_results"),
-                                    read_table(spark, data_dir, "student_demographics"), YEAR)
+                                    read_table(spark, data_dir, "student_demographics"), year)
 
 
-def elpa_indicator_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def elpa_indicator_model(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Model ELPA indicator; writes the indicator table."""
     table = elpa.elpa_indicator_model(read_table(spark, data_dir, "elpa_results"),
-                                      read_table(spark, data_dir, "student_demographics"), YEAR)
+                                      read_table(spark, data_dir, "student_demographics"), year)
     return write_and_reload(spark, table, f"{new_run_dir(spark, 'elpa')}/elpa_indicator")
 
 
 # --- test counts --------------------------------------------------------------
 
-def assign_pools(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_pools(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """High-school or K-8 peer pool of every roster school, with its designation eligibility."""
-    return _pools(spark, data_dir)
+    return _pools(spark, data_dir, year)
 
 
 def harmonize_subgroups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,41 +178,41 @@ def suppressed_subject_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return achievement.suppressed_subject_rollup(_base(spark, data_dir))
 
 
-def success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def success_rates(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Yearly success rate per roster school and subgroup (proficient tests plus ACT 21+)."""
-    return achievement.success_rates(_base(spark, data_dir), read_table(spark, data_dir, "roster"), YEAR)
+    return achievement.success_rates(_base(spark, data_dir), read_table(spark, data_dir, "roster"), year)
 
 
-def pooled_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooled_success_rate(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Success rate of the two most recent years pooled per school and subgroup."""
     return achievement.pooled_success_rate(_base(spark, data_dir),
-                                           read_table(spark, data_dir, "roster"), YEAR)
+                                           read_table(spark, data_dir, "roster"), year)
 
 
 def attach_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """This year's success rate with last year's rate and count beside it."""
     return achievement.attach_prior_year(_base(spark, data_dir),
-                                         read_table(spark, data_dir, "roster"), YEAR)
+                                         read_table(spark, data_dir, "roster"), year)
 
 
-def amo_targets_up(spark: SparkSession, data_dir: str) -> DataFrame:
+def amo_targets_up(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Annual improvement targets from last year's success rate."""
-    return achievement.amo_targets_up(_base(spark, data_dir), read_table(spark, data_dir, "roster"), YEAR)
+    return achievement.amo_targets_up(_base(spark, data_dir), read_table(spark, data_dir, "roster"), year)
 
 
-def wilson_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def wilson_bounds(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """95% Wilson score bounds of each school subgroup's success rate."""
-    return achievement.wilson_bounds(_base(spark, data_dir), read_table(spark, data_dir, "roster"), YEAR)
+    return achievement.wilson_bounds(_base(spark, data_dir), read_table(spark, data_dir, "roster"), year)
 
 
-def percentile_rank_success(spark: SparkSession, data_dir: str) -> DataFrame:
+def percentile_rank_success(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Percentile of each success rate among peers of its pool, subgroup and eligibility."""
     base_c = _base(spark, data_dir)
     return achievement.percentile_rank_success(base_c, read_table(spark, data_dir, "roster"),
-                                               _pools(spark, data_dir, base_c), YEAR)
+                                               _pools(spark, data_dir, year, base_c), year)
 
 
-def approx_percentile_rank_success(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_percentile_rank_success(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Peer percentiles for very large peer groups, with bounded memory per group.
 
     The histogram method ranks by counting peers per distinct rate; rates are
@@ -219,15 +220,15 @@ def approx_percentile_rank_success(spark: SparkSession, data_dir: str) -> DataFr
     matter how many schools it has, and the percentile is exact (well inside
     any stated error).
     """
-    return percentile_rank_success(spark, data_dir)
+    return percentile_rank_success(spark, data_dir, year)
 
 
-def school_accountability_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def school_accountability_file(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The accountability file; written as a dated, sorted header CSV."""
     base_c = _base(spark, data_dir)
     table = achievement.school_accountability_file(
         base_c, read_table(spark, data_dir, "roster"), read_table(spark, data_dir, "growth_estimates"),
-        _pools(spark, data_dir, base_c, P.MODEL), YEAR)
+        _pools(spark, data_dir, year, base_c, P.MODEL), year)
     out = new_run_dir(spark, "accountability")
     stored = write_and_reload(spark, table, f"{out}/school_accountability")
     write_csv(stored, f"{out}/school_accountability_file.csv",
@@ -235,50 +236,50 @@ def school_accountability_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
-def bottom_five_quota(spark: SparkSession, data_dir: str) -> DataFrame:
+def bottom_five_quota(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Number of schools each peer pool designates as its lowest five percent."""
-    return achievement.pool_quotas(_pools(spark, data_dir)).select("pool", "n_schools", "quota")
+    return achievement.pool_quotas(_pools(spark, data_dir, year)).select("pool", "n_schools", "quota")
 
 
-def bottom_five_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def bottom_five_preview(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Preview bottom five percent; writes the bottom-five table."""
     base_c = _base(spark, data_dir)
-    table = achievement.bottom_five_preview(base_c, _pools(spark, data_dir, base_c), YEAR)
+    table = achievement.bottom_five_preview(base_c, _pools(spark, data_dir, year, base_c), year)
     return write_and_reload(spark, table, f"{new_run_dir(spark, 'bottom-five')}/bottom_five")
 
 
-def lowest_performers_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def lowest_performers_model(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The model's bottom five percent per pool, with the top-growth safe harbor."""
     base_c = _base(spark, data_dir)
     return achievement.lowest_performers_model(
         base_c, read_table(spark, data_dir, "roster"), read_table(spark, data_dir, "growth_estimates"),
-        _pools(spark, data_dir, base_c, P.MODEL), YEAR)
+        _pools(spark, data_dir, year, base_c, P.MODEL), year)
 
 
-def percentile_change_k8(spark: SparkSession, data_dir: str) -> DataFrame:
+def percentile_change_k8(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Change in K-8 success-rate percentile over two years, and its letter."""
     base_c = _base(spark, data_dir)
-    return achievement.percentile_change_k8(base_c, _pools(spark, data_dir, base_c), YEAR, YEAR - 2)
+    return achievement.percentile_change_k8(base_c, _pools(spark, data_dir, year, base_c), year, year - 2)
 
 
-def achievement_grades_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def achievement_grades_preview(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Preview achievement letters over the full grid; writes the table."""
     base_c = _base(spark, data_dir)
-    table = achievement.achievement_grades_preview(base_c, _pools(spark, data_dir, base_c), YEAR)
+    table = achievement.achievement_grades_preview(base_c, _pools(spark, data_dir, year, base_c), year)
     return write_and_reload(spark, table, f"{new_run_dir(spark, 'achievement')}/achievement_grades")
 
 
-def achievement_relative_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def achievement_relative_model(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The model's achievement letter: better of the percentile quintile and the target letter."""
     base_c = _base(spark, data_dir)
     rows = achievement.accountability_rows(base_c, read_table(spark, data_dir, "roster"),
-                                           _pools(spark, data_dir, base_c, P.MODEL), YEAR)
-    return achievement.achievement_relative_model(rows, YEAR)
+                                           _pools(spark, data_dir, year, base_c, P.MODEL), year)
+    return achievement.achievement_relative_model(rows, year)
 
 
-def district_success_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def district_success_rates(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Success rates with the district as the rated entity."""
-    return achievement.district_success_rates(_base(spark, data_dir), YEAR)
+    return achievement.district_success_rates(_base(spark, data_dir), year)
 
 
 def success_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -286,10 +287,10 @@ def success_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return achievement.success_rate_trend(_base(spark, data_dir))
 
 
-def subgroup_wide_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def subgroup_wide_view(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """One row per school with a success-rate column per subgroup."""
     return achievement.subgroup_wide_view(_base(spark, data_dir),
-                                          read_table(spark, data_dir, "roster"), YEAR)
+                                          read_table(spark, data_dir, "roster"), year)
 
 
 def school_base_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,52 +298,52 @@ def school_base_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return achievement.school_base_quality_report(read_table(spark, data_dir, "school_base"))
 
 
-def rekey_prior_districts(spark: SparkSession, data_dir: str) -> DataFrame:
+def rekey_prior_districts(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Prior-year schools with the district they belong to in the current year."""
-    return achievement.rekey_prior_districts(_base(spark, data_dir), YEAR)
+    return achievement.rekey_prior_districts(_base(spark, data_dir), year)
 
 
-def achievement_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def achievement_gap_report(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Gap between All Students and each subgroup's success rate per school."""
     return achievement.achievement_gap_report(_base(spark, data_dir),
-                                              read_table(spark, data_dir, "roster"), YEAR)
+                                              read_table(spark, data_dir, "roster"), year)
 
 
-def band_movement_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def band_movement_growth(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Subgroup growth from the share of students moving up a proficiency band, by quintile."""
     base_c = _base(spark, data_dir)
-    return achievement.band_movement_growth(base_c, achievement.pools_from_tests(base_c, YEAR, P.MODEL),
-                                            YEAR)
+    return achievement.band_movement_growth(base_c, achievement.pools_from_tests(base_c, year, P.MODEL),
+                                            year)
 
 
 # --- growth, graduation, participation ---------------------------------------
 
-def hs_growth_composite(spark: SparkSession, data_dir: str) -> DataFrame:
+def hs_growth_composite(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Pooled end-of-course value-added estimate, error, index and level per high school."""
-    return growth.hs_growth_composite(read_table(spark, data_dir, "growth_estimates"), YEAR)
+    return growth.hs_growth_composite(read_table(spark, data_dir, "growth_estimates"), year)
 
 
-def growth_grades_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_grades_preview(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Preview growth letter per school from the pooled or school-wide index."""
     return growth.growth_grades_preview(read_table(spark, data_dir, "growth_estimates"),
-                                        _pools(spark, data_dir), YEAR)
+                                        _pools(spark, data_dir, year), year)
 
 
-def growth_levels_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_levels_model(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The model's growth letter from the published school-wide level, with last year's level."""
-    return growth.growth_levels_model(read_table(spark, data_dir, "growth_estimates"), YEAR)
+    return growth.growth_levels_model(read_table(spark, data_dir, "growth_estimates"), year)
 
 
-def graduation_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+def graduation_grades(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Graduation letter per school and subgroup: absolute band and improvement against targets."""
-    return graduation.graduation_grades(_base(spark, data_dir), YEAR)
+    return graduation.graduation_grades(_base(spark, data_dir), year)
 
 
-def ready_graduate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def ready_graduate_model(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Model ready-graduate indicator; writes it with the graduation grades beside it."""
     base_c = _base(spark, data_dir)
-    ready = graduation.ready_graduate_model(base_c, YEAR)
-    grad = graduation.graduation_grades(base_c, YEAR, P.MODEL)
+    ready = graduation.ready_graduate_model(base_c, year)
+    grad = graduation.graduation_grades(base_c, year, P.MODEL)
     out = new_run_dir(spark, "ready-graduate")
     stored = write_and_reload(spark, ready, f"{out}/ready_graduate")
     grad = grad.select("system", "school", "subgroup", "grad_cohort", "grad_rate",
@@ -352,28 +353,28 @@ def ready_graduate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
-def ready_graduate_grades_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def ready_graduate_grades_preview(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Preview ready-graduate letter per school and subgroup."""
-    return graduation.ready_graduate_grades_preview(_base(spark, data_dir), YEAR)
+    return graduation.ready_graduate_grades_preview(_base(spark, data_dir), year)
 
 
-def priority_graduation(spark: SparkSession, data_dir: str) -> DataFrame:
+def priority_graduation(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Eligible high schools whose All Students graduation rate is in the absolute F band."""
     base_c = _base(spark, data_dir)
-    return graduation.priority_graduation(_pools(spark, data_dir, base_c),
-                                          graduation.graduation_grades(base_c, YEAR))
+    return graduation.priority_graduation(_pools(spark, data_dir, year, base_c),
+                                          graduation.graduation_grades(base_c, year))
 
 
-def participation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def participation_rates(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Test participation rate per school and subgroup after suppression, and the 95% test."""
     return participation.participation_rates(_base(spark, data_dir),
-                                             read_table(spark, data_dir, "roster"), YEAR)
+                                             read_table(spark, data_dir, "roster"), year)
 
 
-def participation_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def participation_preview(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """School participation test; writes the subgroup and the school tables."""
     out = new_run_dir(spark, "participation")
-    rates = write_and_reload(spark, participation_rates(spark, data_dir), f"{out}/participation_rates")
+    rates = write_and_reload(spark, participation_rates(spark, data_dir, year), f"{out}/participation_rates")
     return write_and_reload(spark, participation.participation_preview(rates),
                             f"{out}/participation_school")
 
@@ -386,10 +387,10 @@ def title_one_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- scoring ------------------------------------------------------------------
 
-def _preview_run(spark, data_dir, stop: str):
+def _preview_run(spark, data_dir, year, stop: str):
     run = pipelines.Run(spark, new_run_dir(spark, "preview"))
     inputs = load_inputs(spark, data_dir)
-    pipelines.preview_indicators(run, inputs, YEAR)
+    pipelines.preview_indicators(run, inputs, year)
     pipelines.preview_matrix(run)
     if stop == "matrix":
         return run
@@ -397,63 +398,63 @@ def _preview_run(spark, data_dir, stop: str):
     return run
 
 
-def indicator_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_matrix(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Preview indicator matrix; writes every indicator table and the matrix."""
-    return _preview_run(spark, data_dir, "matrix").tables["indicator_matrix"]
+    return _preview_run(spark, data_dir, year, "matrix").tables["indicator_matrix"]
 
 
-def indicator_letters_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_letters_long(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The preview indicator matrix as one row per school, subgroup and indicator."""
-    return scoring.indicator_letters_long(indicator_matrix(spark, data_dir))
+    return scoring.indicator_letters_long(indicator_matrix(spark, data_dir, year))
 
 
-def subgroup_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def subgroup_means(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Mean indicator points over the underserved subgroups of each school."""
-    means = _preview_run(spark, data_dir, "scores").tables["subgroup_means"]
+    means = _preview_run(spark, data_dir, year, "scores").tables["subgroup_means"]
     return means.select("system", "school", "pool", *scoring.MEANS.values())
 
 
-def blended_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def blended_scores(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Blended indicator points and the weighted final average per school."""
-    return _preview_run(spark, data_dir, "scores").tables["blended_scores"]
+    return _preview_run(spark, data_dir, year, "scores").tables["blended_scores"]
 
 
-def targeted_support(spark: SparkSession, data_dir: str) -> DataFrame:
+def targeted_support(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Targeted-support flags: bottom five percent of each subgroup among eligible schools."""
-    return _preview_run(spark, data_dir, "scores").tables["targeted_support"]
+    return _preview_run(spark, data_dir, year, "scores").tables["targeted_support"]
 
 
-def preview_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def preview_scorecard(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The preview rating end to end; writes every table and the scorecard CSV."""
     tables = pipelines.run_preview(spark, load_inputs(spark, data_dir),
-                                   new_run_dir(spark, "preview"), YEAR)
+                                   new_run_dir(spark, "preview"), year)
     return tables["scorecard"]
 
 
-def grade_distribution_by_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+def grade_distribution_by_pool(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Schools per pool and final grade in the preview scorecard, with shares."""
-    return scoring.grade_distribution_by_pool(preview_scorecard(spark, data_dir))
+    return scoring.grade_distribution_by_pool(preview_scorecard(spark, data_dir, year))
 
 
-def _model_run(spark, data_dir):
-    return pipelines.run_model(spark, load_inputs(spark, data_dir), new_run_dir(spark, "model"), YEAR)
+def _model_run(spark, data_dir, year):
+    return pipelines.run_model(spark, load_inputs(spark, data_dir), new_run_dir(spark, "model"), year)
 
 
-def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_scorecard(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The model rating end to end; writes every table and the scorecard CSV."""
-    return _model_run(spark, data_dir)["scorecard"]
+    return _model_run(spark, data_dir, year)["scorecard"]
 
 
-def indicator_matrix_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def indicator_matrix_model(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The model's indicator matrix; writes every model indicator table and the matrix."""
     run = pipelines.Run(spark, new_run_dir(spark, "model"))
-    pipelines.model_indicators(run, load_inputs(spark, data_dir), YEAR)
+    pipelines.model_indicators(run, load_inputs(spark, data_dir), year)
     return pipelines.model_matrix(run)
 
 
-def gap_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_score(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """The model's gap score and letter per school."""
-    return scoring.gap_score(indicator_matrix_model(spark, data_dir))
+    return scoring.gap_score(indicator_matrix_model(spark, data_dir, year))
 
 
 # --- incremental tables -------------------------------------------------------
@@ -467,13 +468,13 @@ def attendance_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
                           "n_absences", "isp_days", "n_spells")
 
 
-def scorecard_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def scorecard_history_upsert(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Preview scorecard merged into a history keyed by year and school (run twice: one row per key)."""
     from .streaming.history import upsert_history
     root = new_run_dir(spark, "scorecard-history")
-    card = preview_scorecard(spark, data_dir)
-    upsert_history(spark, root, card, YEAR)
-    return upsert_history(spark, root, card, YEAR)
+    card = preview_scorecard(spark, data_dir, year)
+    upsert_history(spark, root, card, year)
+    return upsert_history(spark, root, card, year)
 
 
 # --- ingest -------------------------------------------------------------------

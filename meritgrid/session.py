@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,9 +40,10 @@ def build_session(app_name: str = "meritgrid", master: str | None = None,
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``. When the session has none
-    (a local run), a fresh local folder is created and registered as the
-    checkpoint directory; on a cluster the setting must name shared storage.
+    It is the cluster's ``spark.checkpoint.dir``. When the session has none, a
+    new folder below the warehouse is registered as the checkpoint directory.
+    A warehouse on local disk serves local sessions only: the executors of a
+    cluster would each write to their own.
     """
     conf_dir = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -51,12 +51,19 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    local = tempfile.mkdtemp(prefix="meritgrid-")
-    log.warning("spark.checkpoint.dir is unset; using local folder %s", local)
-    spark.sparkContext.setCheckpointDir(local)
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not runs_locally(spark.sparkContext.master) and warehouse.startswith("file:"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    log.warning("spark.checkpoint.dir is unset; using a folder below %s", warehouse)
+    spark.sparkContext.setCheckpointDir(f"{warehouse}/meritgrid-work")
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def runs_locally(master: str) -> bool:
+    """Whether a master address means threads of this process."""
+    return master == "local" or master.startswith("local[")
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder, unique to this run, under the shared work folder."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -24,7 +24,7 @@ def write_and_reload(spark: SparkSession, df: DataFrame, path: str, partition_by
     and lets several consumers share one computation.
     """
     write_table(df, path, partition_by)
-    return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def dated_path(path: str, run_date: dt.date | None = None) -> str:
