@@ -189,7 +189,7 @@ def pooled_success_rate(spark: SparkSession, data_dir: str, year: int = YEAR) ->
                                            read_table(spark, data_dir, "roster"), year)
 
 
-def attach_prior_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def attach_prior_year(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """This year's success rate with last year's rate and count beside it."""
     return achievement.attach_prior_year(_base(spark, data_dir),
                                          read_table(spark, data_dir, "roster"), year)
