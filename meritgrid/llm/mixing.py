@@ -1,20 +1,24 @@
 """Interleaving of sources to target weights, by proportionate-fair scheduling.
 
 Time runs in slots that each hold one block of one source. Block k of a source
-with weight w is released at slot k / w and due at slot (k + 1) / w; in every slot
+with share w is released at slot k / w and due at slot (k + 1) / w; in every slot
 the released block with the earliest deadline runs. A single sequence can always
 meet all deadlines, so at any slot each source is less than one block away from
-its share. The schedule repeats after a fixed number of slots, so one period is
-enough to place every block of any corpus.
+its share. Shares are exact fractions, so no error adds up, however long the order.
 """
 
 from __future__ import annotations
 
+from array import array
+from heapq import heapify, heappop, heappush
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Slots after which the schedule repeats; weights are rounded to this grain.
-PERIOD = 1000
+from meritgrid.llm.storage import stored
+
 #: Ranges into which the documents of each source are dealt, so that no task orders a whole source.
 RANGES = 1024
 
@@ -25,46 +29,35 @@ def flattened_weights(docs: DataFrame, size: Column, power: float = 0.5) -> Data
     return docs.groupBy("source").agg(F.pow(total, F.lit(power)).alias("weight"))
 
 
-def schedule(weights: DataFrame, period: int = PERIOD) -> DataFrame:
-    """One period of the schedule: each source with its ``slots``, in order.
+def schedule(weights: list[float], blocks: list[int]) -> list[array]:
+    """The slots of each source's blocks, in order; ``weights`` are positive, ``blocks`` counts each source's blocks.
 
-    ``weights`` has distinct (source, weight) rows with positive weights, at most
-    ``period`` of them. Slots are dealt by largest remainder; if that would leave a
-    source without any, each gets one before the others are dealt.
+    Takes one step per block. When a source has run out, its slots stay empty.
     """
-    everything = Window.partitionBy(F.lit(0))
-    order = everything.orderBy(F.desc("rest"), F.col("source").asc_nulls_first())
-    share = F.col("weight") / F.sum("weight").over(everything)
-    quotas = (weights.withColumn("share", share)
-              .withColumn("least", (F.min("share").over(everything) * period < 1).cast("int"))
-              .withColumn("exact", F.col("share") * (period - F.sum("least").over(everything)))
-              .withColumn("rest", F.col("exact") - F.floor("exact"))
-              .withColumn("spare", F.lit(period) - F.sum(F.floor("exact") + F.col("least")).over(everything))
-              .withColumn("extra", (F.row_number().over(order) <= F.col("spare")).cast("int"))
-              .withColumn("quota", (F.floor("exact") + F.col("least") + F.col("extra")).cast("int")))
-    quotas = quotas.agg(F.sort_array(F.collect_list(F.struct("source", "quota"))).alias("sources"))
-
-    def run(state: Column, slot: Column) -> Column:
-        """Give one slot to the released block with the earliest deadline."""
-        due = F.array_min(F.transform(state["open"], lambda x, i: F.when(
-            F.floor(x["done"] * period / x["quota"]) <= slot,
-            F.struct(F.ceil((x["done"] + 1) * period / x["quota"]).alias("deadline"), i.alias("source")))))
-        return F.struct(
-            F.transform(state["open"], lambda x, i: F.struct(
-                x["quota"].alias("quota"), (x["done"] + (i == due["source"]).cast("int")).alias("done"))).alias("open"),
-            F.concat(state["order"], F.array(due["source"])).alias("order"))
-
-    start = F.struct(F.transform("sources", lambda x: F.struct(x["quota"].alias("quota"), F.lit(0).alias("done"))).alias("open"),
-                     F.array().cast("array<int>").alias("order"))
-    placed = quotas.withColumn("order", F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, run, lambda x: x["order"]))
-    return (placed.select(F.posexplode("sources").alias("index", "own"), "order")
-            .select(F.col("own.source").alias("source"), F.filter(
-                F.transform("order", lambda x, slot: F.when(x == F.col("index"), slot)), lambda x: x.isNotNull()).alias("slots")))
-
-
-def mix_sources(docs: DataFrame, weights: DataFrame, size: Column, block: int, seed: int = 0, period: int = PERIOD) -> DataFrame:
+    ratios = [float(x).as_integer_ratio() for x in weights]
+    grain = max((below for _, below in ratios), default=1)  # all are powers of two
+    quotas = [above * (grain // below) for above, below in ratios]
+    total, slots, now = sum(quotas), [array("q") for _ in quotas], 0
+    waiting, ready = [(0, i) for i, count in enumerate(blocks) if count], []
+    heapify(waiting)
+    while waiting or ready:
+        if not ready:
+            now = max(now, waiting[0][0])
+        while waiting and waiting[0][0] <= now:
+            i = heappop(waiting)[1]
+            heappush(ready, (-(-(len(slots[i]) + 1) * total // quotas[i]), i))
+        i = heappop(ready)[1]
+        slots[i].append(now)
+        now += 1
+        if len(slots[i]) < blocks[i]:
+            heappush(waiting, (len(slots[i]) * total // quotas[i], i))
+    return slots
+
+
+def mix_sources(docs: DataFrame, weights: DataFrame, size: Column, block: int, seed: int = 0) -> DataFrame:
     """Place every document in one mixed order; adds ``mix_slot`` and ``mix_start``, which sort it.
 
+    ``weights`` has distinct (source, weight) rows with positive weights.
     ``size`` measures a document (say, its characters; at least 1 is counted) and
     ``block`` is the size of a block. The documents of a source are shuffled by
     ``seed``, measured one behind the other, and belong to the block in which they
@@ -73,28 +66,41 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: Column, block: int, s
     repeated. A null source is a source of its own; one without a weight is an
     error. Null sizes and empty texts count 1; equal rows each get a place.
     """
-    names = {x: f"__mix_{x}" for x in ("range", "key", "size", "before", "offset", "slots", "source")}
+    names = {x: f"__mix_{x}" for x in ("range", "key", "size", "before", "offset", "source", "at", "name", "turn", "slot")}
     n = {k: F.col(v) for k, v in names.items()}
     ids = F.xxhash64("doc_id", F.lit(seed))
     placed = (docs.withColumn(names["size"], F.coalesce(F.greatest(size.cast("long"), F.lit(1)), F.lit(1)))
               .withColumn(names["key"], ids).withColumn(names["range"], F.pmod(ids, F.lit(RANGES))))
-    ranges = placed.groupBy(F.col("source").alias(names["source"]), n["range"]).agg(F.sum(n["size"]).alias("total"))
-    up_to = Window.partitionBy(names["source"]).orderBy(names["range"]).rowsBetween(Window.unboundedPreceding, -1)
-    ranges = ranges.select(n["source"], n["range"], F.coalesce(F.sum("total").over(up_to), F.lit(0)).alias(names["offset"]))
-    plan = schedule(weights, period).select(F.col("source").alias("__mix_name"), F.col("slots").alias(names["slots"]))
-    # at most ``period`` sources with ``period`` slots together
-    ranges = ranges.join(F.broadcast(plan), n["source"].eqNullSafe(F.col("__mix_name")), "left").drop("__mix_name")
-    ranges = ranges.withColumnRenamed(names["range"], "__mix_at")
+    ranges = stored(placed.groupBy(F.col("source").alias(names["source"]), n["range"].alias(names["at"]))
+                    .agg(F.sum(n["size"]).alias("total")), "mix-ranges")
+    plan = _places(ranges.groupBy(n["source"].alias("source")).agg(F.sum("total").alias("total")), weights, block)
+    up_to = Window.partitionBy(names["source"]).orderBy(names["at"]).rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.select(n["source"], n["at"], F.coalesce(F.sum("total").over(up_to), F.lit(0)).alias(names["offset"]))
     own = Window.partitionBy("source", names["range"]).orderBy(names["key"], "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn(names["before"], F.coalesce(F.sum(n["size"]).over(own), F.lit(0)))
-    placed = placed.join(ranges, F.col("source").eqNullSafe(n["source"]) & (n["range"] == F.col("__mix_at")), "left")
-    start = n["offset"] + n["before"]
-    quota = F.size(n["slots"])
-    turn = F.floor(start / block)
-    slots = F.when(n["slots"].isNotNull(), n["slots"]).otherwise(F.raise_error(F.lit("a source has no weight")).cast("array<int>"))
-    slot = F.floor(turn / quota) * period + F.element_at(slots, (turn % quota + 1).cast("int"))
-    return (placed.withColumn("mix_slot", slot.cast("long")).withColumn("mix_start", start.cast("long"))
-            .drop(*names.values(), "__mix_at"))
+    placed = placed.join(ranges, F.col("source").eqNullSafe(n["source"]) & (n["range"] == n["at"]), "left")
+    placed = placed.withColumn("mix_start", (n["offset"] + n["before"]).cast("long"))
+    placed = placed.join(plan.toDF(names["name"], names["turn"], names["slot"]),
+                         F.col("source").cast("string").eqNullSafe(n["name"])
+                         & (F.floor(F.col("mix_start") / block) == n["turn"]), "left")
+    return placed.select(*(F.col(x) for x in docs.columns), n["slot"].alias("mix_slot"), "mix_start")
+
+
+def _places(totals: DataFrame, weights: DataFrame, block: int) -> DataFrame:
+    """The slot of every block: (source, turn, slot), with the source as a string."""
+    wanted = weights.select(F.col("source").alias("name"), F.col("weight").cast("double").alias("weight"))
+    # a source without documents keeps its share, so that the others' weights mean the same
+    rows = (totals.join(wanted, F.col("source").eqNullSafe(F.col("name")), "full")
+            .select(F.coalesce("source", "name").cast("string").alias("source"), "weight", F.coalesce("total", F.lit(0)).alias("total"))
+            .orderBy("source").collect())
+    if missing := [r.source for r in rows if r.weight is None]:
+        raise ValueError(f"sources without a weight: {missing[:10]}")
+    slots = schedule([r.weight for r in rows], [-(-r.total // block) for r in rows])
+    counts = [len(x) for x in slots]
+    return totals.sparkSession.createDataFrame(pa.table({
+        "source": pa.array(np.repeat(np.array([r.source for r in rows], object), counts), pa.string()),
+        "turn": np.concatenate([np.zeros(0, np.int64), *(np.arange(x) for x in counts)]),
+        "slot": np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x, np.int64) for x in slots if x)])}))
 
 
 def in_mixed_order(docs: DataFrame, block: int, power: float = 0.5) -> DataFrame:

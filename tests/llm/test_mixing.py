@@ -8,15 +8,22 @@ from pyspark.sql import functions as F
 from meritgrid.llm.mixing import flattened_weights, mix_sources, schedule
 
 
-@pytest.mark.parametrize("weights", [{"a": 1.0}, {"a": 0.5, "b": 0.3, "c": 0.2}, {f"s{i}": 1.0 + i * i for i in range(23)}])
-def test_schedule_stays_within_one_block(spark, weights):
-    rows = schedule(spark.createDataFrame(list(weights.items()), "source string, weight double"), period=200).collect()
-    slots = {r.source: r.slots for r in rows}
-    assert sorted(x for own in slots.values() for x in own) == list(range(200))
-    for own in slots.values():
-        share = Fraction(len(own), 200)
-        for now in range(201):
-            assert abs(sum(x < now for x in own) - now * share) < 1
+@pytest.mark.parametrize("weights", [
+    [1.0], [0.5, 0.3, 0.2], [1.0 + i * i for i in range(23)], [2 ** 0.5, 3 ** 0.5, 5 ** 0.5, 0.0007], [1.0 + i % 7 for i in range(1500)]])
+def test_schedule_stays_within_one_block_of_the_weights(weights):
+    length = 20000
+    shares = [Fraction(x) / sum(map(Fraction, weights)) for x in weights]
+    slots = schedule(weights, [int(length * x) + 2 for x in shares])
+    assert sorted(x for own in slots for x in own if x < length) == list(range(length))
+    for own, share in zip(slots, shares, strict=True):
+        # the count only changes at a source's own slots, so the deviation is largest just before and after them
+        for done, slot in enumerate(own):
+            assert slot * share - done < 1 and done + 1 - (slot + 1) * share < 1
+
+
+def test_a_source_that_runs_out_leaves_its_slots_empty():
+    assert [list(x) for x in schedule([1.0, 1.0], [2, 4])] == [[0, 2], [1, 3, 4, 6]]
+    assert schedule([1e-9, 1.0], [3, 0])[0][2] > 1e9
 
 
 def test_documents_follow_the_weights(spark):
