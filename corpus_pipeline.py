@@ -38,8 +38,12 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def to_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Encode every text, in order, as SentencePiece ids."""
-    return encode(docs, read_model())
+    """Encode every text as SentencePiece ids, with its place in the mixture.
+
+    Files are not read back in the order in which they were written, so the places
+    are worked out again; sorting by ``mix_slot`` and ``mix_start`` gives the mixed order.
+    """
+    return encode(in_mixed_order(docs, MIX_BLOCK, places=True), read_model(), keep=("mix_slot", "mix_start"))
 
 
 STAGES = [

@@ -103,11 +103,14 @@ def _places(totals: DataFrame, weights: DataFrame, block: int) -> DataFrame:
         "slot": np.concatenate([np.zeros(0, np.int64), *(np.frombuffer(x, np.int64) for x in slots if x)])}))
 
 
-def in_mixed_order(docs: DataFrame, block: int, power: float = 0.5) -> DataFrame:
+def in_mixed_order(docs: DataFrame, block: int, power: float = 0.5, places: bool = False) -> DataFrame:
     """The rows of ``docs``, unchanged, sorted across and within partitions by their place in the mixture.
 
-    Sources are weighted by their characters to a power; written files keep the order.
+    Sources are weighted by their characters to a power. Spark may read written files
+    back in another order; with ``places`` the rows keep ``mix_slot`` and ``mix_start``,
+    which sort them again.
     """
     chars = F.length("text")
     mixed = mix_sources(docs, flattened_weights(docs, chars, power), chars, block)
-    return mixed.repartitionByRange("mix_slot", "mix_start").sortWithinPartitions("mix_slot", "mix_start").select(*docs.columns)
+    mixed = mixed.repartitionByRange("mix_slot", "mix_start").sortWithinPartitions("mix_slot", "mix_start")
+    return mixed if places else mixed.select(*docs.columns)

@@ -233,13 +233,13 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordB
             yield batch.slice(first, rows)
 
 
-def encode(docs: DataFrame, model: bytes, rows: int = 100) -> DataFrame:
+def encode(docs: DataFrame, model: bytes, rows: int = 100, keep: tuple[str, ...] = ()) -> DataFrame:
     """Encode ``text`` and decode it again; returns doc_id, token_ids, n_tokens and round_trip.
 
     ``round_trip`` says whether the decoded ids give back the exact text; texts that
     hold the model's blank mark itself do not, nor do characters that a vocabulary
     without byte pieces lacks. A null text has null ids, an empty one has none.
-    Every row is encoded, whatever its doc_id; other columns are ignored.
+    Every row is encoded, whatever its doc_id; of the other columns those in ``keep`` follow.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,9 +257,10 @@ def encode(docs: DataFrame, model: bytes, rows: int = 100) -> DataFrame:
             missing = texts.is_null()
             ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens, pa.int32()), mask=missing)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], ids, pa.array(np.diff(offsets), pa.int64()), pa.array(same)],
-                names=["doc_id", "token_ids", "n_tokens", "round_trip"])
+                [batch["doc_id"], ids, pa.array(np.diff(offsets), pa.int64()), pa.array(same), *(batch[x] for x in keep)],
+                names=["doc_id", "token_ids", "n_tokens", "round_trip", *keep])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {kind}, token_ids array<int>, n_tokens long, round_trip boolean")
+    kept = "".join(f", {x} {docs.schema[x].dataType.simpleString()}" for x in keep)
+    return docs.select("doc_id", "text", *keep).mapInArrow(
+        run, f"doc_id {kind}, token_ids array<int>, n_tokens long, round_trip boolean{kept}")

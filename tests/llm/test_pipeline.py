@@ -23,6 +23,20 @@ def test_stages_keep_columns_and_take_effect(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 35
 
 
+def test_result_can_be_sorted_into_the_mixed_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "MIX_BLOCK", 100)
+    # made-up texts, all different; source "a" has four times the characters of "b" and so twice its weight
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(12)), "b" if i % 5 == 0 else "a") for i in range(1000, 1400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix(spark, docs, str(tmp_path))
+    found = corpus_pipeline.to_pieces(spark, mixed.orderBy("doc_id"), str(tmp_path)).collect()
+    found.sort(key=lambda r: (r.mix_slot, r.mix_start))
+    assert [r.doc_id for r in found] == [r.doc_id for r in mixed.collect()]
+    source = {i: s for i, _, s in rows}
+    for n in (30, 90, 150):
+        assert abs(sum(source[r.doc_id] == "b" for r in found[:n]) - n / 3) < 3
+
+
 def test_empty_corpus(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
