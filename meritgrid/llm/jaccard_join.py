@@ -141,7 +141,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8, recall:
 
 
 def _classes(docs: DataFrame, n: int, threshold: float, recall: float) -> DataFrame:
-    """The rows of ``near_duplicates``, with text_key, a hash of the text, and has_words."""
+    """The rows of ``near_duplicates``, with text_key, a hash of the text, and class_key, null without words.
+
+    Ids may be missing or repeated, so class_key tells classes apart where class_id does not.
+    """
     spark = docs.sparkSession
     shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
     runs = math.ceil(math.log(1 - recall) / -1)  # a run misses a pair at the threshold with probability 1 / e
@@ -203,32 +206,34 @@ def _classes(docs: DataFrame, n: int, threshold: float, recall: float) -> DataFr
     sketched = stored(texts.withColumn("text_key", F.xxhash64("text")).mapInArrow(
         prepare, "doc_id long, text_key long, print long, sketch binary, keys array<long>"), "sketches")
     classes = sketched.filter("print is not null").groupBy("print").agg(
-        F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("members"), F.first("sketch").alias("sketch"), F.first("keys").alias("keys"))
+        F.min("doc_id").alias("first"), F.min(F.struct(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), "text_key")).alias("own"),
+        F.count(F.lit(1)).alias("members"), F.first("sketch").alias("sketch"), F.first("keys").alias("keys"))
     classes = stored(classes, "classes")
     buckets = classes.select("print", "sketch", F.explode("keys").alias("key")).withColumn("shard", F.pmod("key", F.lit(shards)))
     groups = components(buckets.groupBy("shard").applyInArrow(candidates, "a long, b long"))
     groups = stored(groups.withColumnRenamed("node", "print").join(classes, "print").select(
-        "print", "component", "members", F.coalesce("first", F.lit(NO_ID)).alias("first")), "groups")
+        "print", "component", "members", "own.*"), "groups")
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BUCKET).cast("int").alias("blocks"))
-    # one copy of each set: a class is read from its first document
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("first"), F.col("text").cast("string").alias("text"))
-    sets = (texts.join(groups, "first").mapInArrow(
-        with_sets, "first long, print long, component long, members long, grams binary")
+    # one copy of each set, read from its first document; rows may repeat an id with another text, or both
+    texts = texts.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("text_key"), "text")
+    sets = (texts.join(groups, ["id", "text_key"]).dropDuplicates(["id", "text_key"])
+        .select("text", "print", "component", "members")
+        .mapInArrow(with_sets, "print long, component long, members long, grams binary")
         .join(sizes, "component").withColumn("block", F.pmod("print", F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
         .withColumn("shard", F.pmod(F.xxhash64("component", "low", "high"), F.lit(4 * shards))))
-    links = stored(sets.drop("first", "blocks", "other").groupBy("shard").applyInArrow(verify, "a long, b long, links long"), "links")
+    links = stored(sets.drop("blocks", "other").groupBy("shard").applyInArrow(verify, "a long, b long, links long"), "links")
     counts = links.groupBy(F.col("a").alias("print")).agg(F.sum("links").alias("links"))
     joined = components(links.select("a", "b")).withColumnRenamed("node", "print")
     least = joined.join(classes, "print").groupBy("component").agg(F.min("first").alias("class_id"))
     classes = (classes.select("print", "first", "members").join(counts, "print", "left")
                .join(joined.join(least, "component"), "print", "left")
-               .select("print", F.coalesce("class_id", "first").alias("class_id"),
+               .select("print", F.coalesce("class_id", "first").alias("class_id"), F.coalesce("component", "print").alias("class_key"),
                        (F.coalesce("links", F.lit(0)) + F.col("members") - 1).alias("n_links")))
     return sketched.select("doc_id", "text_key", "print").join(classes, "print", "left").select(
         "doc_id", F.when(F.col("print").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"), "text_key", F.col("print").isNotNull().alias("has_words"))
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), "text_key", "class_key")
 
 
 def keep_one_of_each(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -239,7 +244,7 @@ def keep_one_of_each(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> Dat
     """
     found = _classes(docs, n, threshold, 0.9999).withColumn("__id", F.coalesce("doc_id", F.lit(2**63 - 1)))
     own = F.struct("__id", F.col("text_key").alias("__key"))
-    first = found.filter("has_words").groupBy("class_id").agg(F.min(own).alias("own")).select("own.*")
-    kept = first.union(found.filter("not has_words").select("__id", F.col("text_key").alias("__key")).distinct())
+    first = found.filter("class_key is not null").groupBy("class_key").agg(F.min(own).alias("own")).select("own.*")
+    kept = first.union(found.filter("class_key is null").select("__id", F.col("text_key").alias("__key")).distinct())
     rows = docs.withColumn("__id", F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))).withColumn("__key", F.xxhash64("text"))
     return rows.join(kept, ["__id", "__key"], "left_semi").dropDuplicates(["__id", "__key"]).select(*docs.columns)

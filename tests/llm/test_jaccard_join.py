@@ -6,7 +6,7 @@ import pytest
 
 from meritgrid.llm import jaccard_join
 from meritgrid.llm.components import components
-from meritgrid.llm.jaccard_join import near_duplicates
+from meritgrid.llm.jaccard_join import keep_one_of_each, near_duplicates
 
 
 def made_up_documents(seed: int) -> list[tuple]:
@@ -65,6 +65,20 @@ def test_repeated_and_missing_ids(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_unlike_texts_with_repeated_and_missing_ids(spark):
+    # made-up texts: eight unlike ones, each twice as it is and once with another end
+    line = lambda k: " ".join(f"w{k}x{i}" for i in range(60))
+    ids = [None, None, None, None, 7, 7, 7, 8]
+    rows = [(i, text) for k, i in enumerate(ids) for text in (line(k), line(k), line(k) + " end")]
+    rows += [(None, "a lone text"), (None, "another lone text"), (7, "the third lone text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates(docs).collect()
+    assert sorted(r.n_links for r in found) == [0] * 3 + [2] * 24
+    kept = keep_one_of_each(docs).collect()
+    assert len(kept) == 11
+    assert {r.text.removesuffix(" end") for r in kept} == {text.removesuffix(" end") for _, text in rows}
+
+
 def test_components_of_a_long_path(spark):
     path = spark.range(100).selectExpr("(id * 37) % 101 a", "((id + 1) * 37) % 101 b")
     lone = spark.createDataFrame([(500, 501), (501, 501)], "a long, b long")
