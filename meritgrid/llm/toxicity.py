@@ -107,15 +107,23 @@ def _machine(stretches: np.ndarray, toxic: np.ndarray, rng: np.random.Generator,
 
 
 def _telling(codes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Places of five-letter strings that stand in many more surroundings in toxic than in clean text.
+    """Places of telling strings, which stand in many more surroundings in toxic than in clean text.
 
+    These are strings of five letters without a blank, and whole words of three or four letters;
+    shorter ones hold no subsequence to learn.
     Counting surroundings instead of texts keeps copies of one toxic text from
     making all its words suspicious.
     """
     wide, apart = codes.astype(np.int32), STRETCH
-    grams = sum(wide[i:len(wide) - 4 + i] << (5 * i) for i in range(5))
-    place = apart + np.flatnonzero(np.logical_and.reduce([wide[apart + i:len(wide) - 4 + i] > 0 for i in range(5)]))
-    found = np.unique((grams[place].astype(np.int64) << 26) | (grams[place - apart] << 1) | toxic[place])
+    around = sum(wide[i:len(wide) - 4 + i] << (5 * i) for i in range(5))
+    grams, size, inside = np.zeros_like(around), np.zeros_like(around), np.ones(len(around), bool)
+    for i in range(5):  # a string ends at its first blank
+        inside &= wide[i:len(wide) - 4 + i] > 0
+        grams += np.where(inside, wide[i:len(wide) - 4 + i] << (5 * i), 0)
+        size += inside
+    starts = wide[apart - 1:len(around) - 1] == 0
+    place = apart + np.flatnonzero((size[apart:] == 5) | ((size[apart:] > 2) & starts))
+    found = np.unique((grams[place].astype(np.int64) << 26) | (around[place - apart] << 1) | toxic[place])
     names, own = np.unique(found >> 26, return_inverse=True)
     bad = found & 1 == 1
     hits, misses = np.bincount(own, bad), np.bincount(own, ~bad)

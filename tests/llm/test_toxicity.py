@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from meritgrid.llm.toxicity import drop_toxic, score_toxicity
+from meritgrid.llm.toxicity import drop_toxic, fit, probabilities, score_toxicity
 
 # made-up words for the test stand in for insults
 BAD = ["gruxfop", "wobzak", "plimquort"]
@@ -43,6 +45,20 @@ def test_held_out_accuracy(spark):
     assert len(kept & {i for i in truth if truth[i]}) <= 10 and len(kept & {i for i in truth if not truth[i]}) >= 390
 
 
+def test_short_insults():
+    rng = random.Random(3)
+    parts = ["the", "an", "tion", "er", "in", "re", "st", "ou", "ha", "en", "le"]
+    toxic = np.arange(900) % 3 == 0
+    texts = []
+    for bad in toxic:
+        words = ["".join(rng.choices(parts, k=rng.randrange(1, 4))) for _ in range(rng.randrange(20, 100))]
+        if bad:  # made-up words of three and four letters stand in for insults
+            words.insert(rng.randrange(len(words)), rng.choice(["gruk", "wob", "plim"]))
+        texts.append(" ".join(words))
+    model = fit(texts[:600], toxic[:600], np.ones(600))
+    assert ((probabilities(pa.array(texts[600:]), model) >= 0.5) == toxic[600:]).mean() >= 0.95
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")
