@@ -1,7 +1,9 @@
 """Vectorised hashing of bytes, words and windows over Arrow text columns.
 
-All hashes are prefix-sum polynomials modulo 2**64: one cumulative sum gives the
-hash of any window of a sequence in constant time, whatever its length.
+Windows have prefix-sum polynomials modulo 2**64: one cumulative sum gives the hash
+of any window of a sequence in constant time, whatever its length. Such polynomials
+meet on some patterns of a thousand and more values, so words, which may be that long,
+are hashed with a random factor for each place in the word instead.
 """
 
 from __future__ import annotations
@@ -84,6 +86,27 @@ def text_slices(column: pa.Array | pa.ChunkedArray, size: int = 1 << 19) -> Iter
         first = last
 
 
+def _factors(n: int) -> np.ndarray:
+    """An odd random factor for each of the first n places in a word."""
+    known = _tables.get(0)
+    if known is None or len(known) < n:
+        _tables[0] = known = mix(np.arange(1, max(n, 1 << 12) + 1, dtype=U64)) | U64(1)
+    return known
+
+
+def span_hashes(data: np.ndarray, ink: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Hashes of the words that start at ``start`` and hold the bytes marked in ``ink``."""
+    if not len(start):
+        return np.zeros(0, U64)
+    sizes = np.diff(np.append(start, len(data)))
+    place = np.arange(start[0], len(data)) - np.repeat(start, sizes)
+    found = BYTE_VALUES[data[start[0]:]] * ink[start[0]:]
+    # blanks behind a word add nothing, so only the word's own length counts
+    longest = int(place[ink[start[0]:]].max()) + 1
+    found *= _factors(longest)[np.minimum(place, longest - 1)]
+    return mix(np.add.reduceat(found, start - start[0]))
+
+
 def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of several texts, and the first word of each text.
 
@@ -96,16 +119,11 @@ def words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> tuple[n
     if lower:
         data = data + ((data >= 65) & (data <= 90)).astype(np.uint8) * np.uint8(32)
     ink = ~((data == 32) | ((data >= 9) & (data <= 13)))
-    bounds = offsets[offsets < n]
     before = np.zeros(n, bool)
     before[1:] = ink[:-1]
-    before[bounds] = False
+    before[offsets[offsets < n]] = False
     start = np.flatnonzero(ink & ~before)
-    after = np.zeros(n, bool)
-    after[:-1] = ink[1:]
-    after[bounds[bounds > 0] - 1] = False
-    end = np.flatnonzero(ink & ~after) + 1
-    return WindowHash(BYTE_VALUES[data]).of(start, end), np.searchsorted(start, offsets)
+    return span_hashes(data, ink, start), np.searchsorted(start, offsets)
 
 
 def windows_minimum(values: np.ndarray, width: int) -> np.ndarray:
