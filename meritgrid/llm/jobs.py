@@ -9,7 +9,9 @@ from meritgrid.llm.ball_tree import largest_products
 from meritgrid.llm.fm_index import remove_seen_passages
 from meritgrid.llm.jaccard_join import near_duplicates
 from meritgrid.llm.language_model import score_texts
+from meritgrid.llm.lexical_search import search
 from meritgrid.llm.mixing import flattened_weights, mix_sources
+from meritgrid.llm.phrases import collocations
 from meritgrid.llm.sentencepiece import encode, read_model
 from meritgrid.llm.storage import shared_folder
 from meritgrid.llm.suffix_levels import remove_seen_bytes
@@ -81,3 +83,13 @@ def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five largest integer inner products for every fiftieth vector."""
     return largest_products(_table(spark, data_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of two to five words in each language of the documents."""
+    return collocations(_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its terms."""
+    return search(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
