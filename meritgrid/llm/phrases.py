@@ -29,9 +29,9 @@ from meritgrid.llm.storage import stored
 #: Each bitmap has 2**BITS bits, which take 8 MB. It should have several times as many as there are frequent phrases.
 BITS = 26
 #: Distinct phrases that a task gathers before it passes their counts on.
-GATHER = 1 << 22
+GATHER = 1 << 21
 #: A chunk starts at about every EVERYth place, and after LONGEST words at the latest.
-EVERY, LONGEST = 12, 64
+EVERY, LONGEST = 32, 128
 #: Classes of bytes: 0 in a word, 1 between words, 2 between pieces.
 CLASSES = np.zeros(256, np.uint8)
 CLASSES[[32, 9]] = 1
@@ -154,6 +154,16 @@ def _phrases(batch: pa.RecordBatch, most: int) -> Iterator[tuple[str, Words, np.
         yield lang.as_py(), words, *(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def _packed(hashes: np.ndarray) -> bytes:
+    """Sorted hashes as steps, all first bytes before all second ones and so on: what is zero then compresses well."""
+    return np.diff(hashes, prepend=0).astype(np.uint32).view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(4, -1).T).view(np.uint32)
+    return np.cumsum(steps[:, 0], dtype=np.int64).astype(np.uint32)
+
+
 def _short_counts(most: int, shards: int):
     """Chunks to the counts of all phrases by 32 bits of their hash, as sorted arrays for each shard."""
 
@@ -171,7 +181,7 @@ def _short_counts(most: int, shards: int):
         cuts = np.searchsorted(found, (np.arange(shards + 1) << 32) // shards)
         some = [(i, a, b) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if a < b]
         return pa.RecordBatch.from_arrays(
-            [pa.array([i for i, _, _ in some], pa.int32()), pa.array([found[a:b].astype(np.uint32).tobytes() for _, a, b in some], pa.binary()),
+            [pa.array([i for i, _, _ in some], pa.int32()), pa.array([_packed(found[a:b]) for _, a, b in some], pa.binary()),
              pa.array([count[a:b].tobytes() for _, a, b in some], pa.binary())], names=["shard", "hashes", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,7 +202,8 @@ def _frequent(least: int):
     """A shard's arrays to the hashes that are frequent in all."""
 
     def run(table: pa.Table) -> pa.Table:
-        hashes, counts = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in (("hashes", np.uint32), ("counts", np.uint8)))
+        hashes = np.concatenate([_unpacked(x) for x in table["hashes"].to_pylist()])
+        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint8)
         order = np.argsort(hashes, kind="stable")
         first = np.flatnonzero(np.append(True, np.diff(hashes[order]) > 0))[:len(hashes)]
         total = np.add.reduceat(counts[order].astype(np.int64), first) if len(first) else first
