@@ -10,14 +10,14 @@ text of any length is scored in one pass: its score is that of its worst stretch
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meritgrid.llm.hashing import text_bytes, text_slices
+from meritgrid.llm.hashing import text_slices
 
 #: Distances between the letters of a subsequence, and the weight lost with each letter between them.
 STEPS = ((1, 1), (1, 2), (2, 1), (1, 3), (2, 2), (3, 1))
@@ -25,6 +25,8 @@ DECAY = 0.6
 #: Letters in a stretch, and how many of its places may end a subsequence.
 STRETCH, ENDS = 12, 8
 LANDMARKS = 160
+#: Places in training texts that are worked on at a time.
+SPAN = 1 << 17
 
 #: Classes of bytes: 0 blank, 1-26 letters, 27-31 for other scripts and accents, 255 for what is skipped.
 CLASSES = np.full(256, 255, np.uint8)
@@ -106,14 +108,8 @@ def _machine(stretches: np.ndarray, toxic: np.ndarray, rng: np.random.Generator,
     return (table @ (whiten @ new[:-1])).astype(np.float32)
 
 
-def _telling(codes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Places of telling strings, which stand in many more surroundings in toxic than in clean text.
-
-    These are strings of five letters without a blank, and whole words of three or four letters;
-    shorter ones hold no subsequence to learn.
-    Counting surroundings instead of texts keeps copies of one toxic text from
-    making all its words suspicious.
-    """
+def _strings(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where strings of five letters, and words of three or four, start; the strings; and what stands before them."""
     wide, apart = codes.astype(np.int32), STRETCH
     around = sum(wide[i:len(wide) - 4 + i] << (5 * i) for i in range(5))
     grams, size, inside = np.zeros_like(around), np.zeros_like(around), np.ones(len(around), bool)
@@ -123,12 +119,84 @@ def _telling(codes: np.ndarray, toxic: np.ndarray) -> np.ndarray:
         size += inside
     starts = wide[apart - 1:len(around) - 1] == 0
     place = apart + np.flatnonzero((size[apart:] == 5) | ((size[apart:] > 2) & starts))
-    found = np.unique((grams[place].astype(np.int64) << 26) | (around[place - apart] << 1) | toxic[place])
-    names, own = np.unique(found >> 26, return_inverse=True)
-    bad = found & 1 == 1
-    hits, misses = np.bincount(own, bad), np.bincount(own, ~bad)
-    ratio = (hits / max(1, toxic.sum())) / ((misses + 0.5) / max(1, (~toxic).sum()))
-    return place[np.isin(grams[place], names[(hits >= max(3, 0.002 * hits.max(initial=0))) & (ratio > 20)])]
+    return place, grams[place].astype(np.int64), around[place - apart]
+
+
+class _Texts:
+    """Training texts as letters. What is worked out about them is worked out in stretches of bounded size."""
+
+    def __init__(self, texts: pa.Array, kept: np.ndarray, toxic: np.ndarray):
+        parts, starts, size = [], [], 0
+        for _, data, offsets in text_slices(texts):
+            codes, own = letters(data, offsets)
+            parts.append(codes[:-STRETCH])
+            starts.append(own[:-1] + size)
+            size += len(parts[-1])
+        self.codes = np.concatenate([*parts, np.zeros(STRETCH, np.uint8)])
+        self.starts = np.concatenate(starts)
+        self.kept, self.toxic = kept, toxic
+
+    def spans(self, end: int) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Ranges of places up to ``end``, and the text of each place."""
+        for a in range(0, end, SPAN):
+            b = min(end, a + SPAN)
+            yield a, b, np.maximum(np.searchsorted(self.starts, np.arange(a, b), "right") - 1, 0)
+
+    def scores(self, weights: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+        for a, b, text in self.spans(len(self.codes) - STRETCH + 1):
+            yield a, b, text, stretch_scores(self.codes[a:b + STRETCH - 1], weights)
+
+    def best(self, weights: np.ndarray) -> np.ndarray:
+        """The score of each text's worst stretch."""
+        found = np.full(len(self.starts), -np.inf)
+        for a, b, _, scores in self.scores(weights):
+            own = np.maximum(np.searchsorted(self.starts - STRETCH // 2, np.arange(a, b), "right") - 1, 0)
+            first = np.flatnonzero(np.append(True, np.diff(own) > 0))
+            found[own[first]] = np.maximum(found[own[first]], np.maximum.reduceat(scores, first))
+        return found
+
+    def choose(self, rng: np.random.Generator, most: int, wanted: Callable[[], Iterator[np.ndarray]]) -> np.ndarray:
+        """At most ``most`` of the places that ``wanted`` yields, in the same way each time it is called."""
+        total = sum(len(x) for x in wanted())
+        ranks, found, before = np.sort(rng.choice(total, min(total, most), replace=False)), [], 0
+        for places in wanted():
+            found.append(places[ranks[np.searchsorted(ranks, before):np.searchsorted(ranks, before + len(places))] - before])
+            before += len(places)
+        return np.concatenate(found) if found else np.zeros(0, np.int64)
+
+    def telling(self) -> Callable[[], Iterator[np.ndarray]]:
+        """Places in toxic text of telling strings, which stand in many more surroundings in toxic than in clean text.
+
+        These are strings of five letters without a blank, and whole words of three or four letters;
+        shorter ones hold no subsequence to learn.
+        Counting surroundings instead of texts keeps copies of one toxic text from
+        making all its words suspicious.
+        """
+        def strings() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+            for a, b, text in self.spans(len(self.codes) - 4):
+                low = max(0, a - STRETCH)
+                own = np.maximum(np.searchsorted(self.starts, np.arange(low, b + 4), "right") - 1, 0)
+                place, grams, around = _strings(np.where(self.kept[own], self.codes[low:b + 4], 0))
+                yield place + low, grams, around, self.toxic[text[place + low - a]]
+
+        parts, counts = 1 + len(self.codes) // (1 << 24), []
+        for part in range(parts):  # so that the surroundings of few strings at a time are held
+            seen = [np.unique(((grams << 26) | (around.astype(np.int64) << 1) | toxic)[grams % parts == part]) for _, grams, around, toxic in strings()]
+            found = np.unique(np.concatenate(seen))
+            names, which = np.unique(found >> 26, return_inverse=True)
+            bad = found & 1 == 1
+            counts.append((names, np.bincount(which, bad), np.bincount(which, ~bad)))
+        names, hits, misses = (np.concatenate(x) for x in zip(*counts, strict=True))
+        ratio = (hits / self.weigh(True)) / ((misses + 0.5) / self.weigh(False))
+        good = names[(hits >= max(3, 0.002 * hits.max(initial=0))) & (ratio > 20)]
+        found = [place[np.isin(grams, good) & toxic] for place, grams, _, toxic in strings()]
+        return lambda: iter(found)
+
+    def weigh(self, toxic: bool) -> int:
+        """Places in toxic or in clean texts, at least 1."""
+        sizes = np.diff(np.append(self.starts, len(self.codes)))
+        sizes[0] += self.starts[0]
+        return max(1, int(sizes[self.toxic == toxic].sum()))
 
 
 def _steepness(scores: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -144,31 +212,30 @@ def _steepness(scores: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tup
     return float(max(curve[0], 1e-3)), float(curve[1])
 
 
-def fit(texts: list[str], toxic: np.ndarray, weight: np.ndarray, seed: int = 1) -> tuple[np.ndarray, float, float]:
+def fit(texts: pa.Array, toxic: np.ndarray, weight: np.ndarray, seed: int = 1) -> tuple[np.ndarray, float, float]:
     """Weights per subsequence, and the curve that turns a text's score into a probability."""
     rng = np.random.default_rng(seed)
-    codes, starts = letters(*text_bytes(pa.array(texts, pa.string())))
-    text = np.searchsorted(starts, np.arange(len(codes)), "right") - 1
-    text = np.clip(text, 0, len(texts) - 1)
     kept = rng.random(len(texts)) < 0.75  # the others set the curve
-    learn = kept[text[:len(codes) - STRETCH + 1]]
-    windows = np.lib.stride_tricks.sliding_window_view(codes, STRETCH)
-    seen = np.where(kept[text], codes, 0)
-    telling = _telling(seen, toxic[text])
-    telling = telling[toxic[text[telling]]]
-    inner = np.flatnonzero(learn & ~toxic[text[:len(learn)]] & (codes[:len(learn)] > 0))
-    if not len(telling) or not len(inner):
+    known = _Texts(texts, kept, toxic)
+    learn = kept & ~toxic
+
+    def inner() -> Iterator[np.ndarray]:
+        for a, b, text in known.spans(len(known.codes) - STRETCH + 1):
+            yield a + np.flatnonzero(learn[text] & (known.codes[a:b] > 0))
+
+    good, bad = known.choose(rng, 6000, known.telling()), known.choose(rng, 12000, inner)
+    if not len(good) or not len(bad):
         return np.zeros(1 << 15, np.float32), 1e-3, float(np.log((weight[toxic].sum() + 1) / (weight[~toxic].sum() + 1)))
-    good = np.clip(rng.choice(telling, min(len(telling), 6000), replace=False) - 5, 0, len(windows) - 1)
-    bad = rng.choice(inner, min(len(inner), 12000), replace=False)
+    windows = np.lib.stride_tricks.sliding_window_view(known.codes, STRETCH)
+    good = np.clip(good - 5, 0, len(windows) - 1)
     for turn in range(3):
         rows = np.concatenate([windows[good], windows[bad]])
         weights = _machine(rows, np.arange(len(rows)) < len(good), rng)
-        scores = stretch_scores(codes, weights)
-        best = np.maximum.reduceat(scores, np.minimum(starts[:-1] - STRETCH // 2, len(scores) - 1))
+        best = known.best(weights)
+
         if turn < 2:  # go on with the stretches of clean text that look worst
-            hard = np.flatnonzero((scores >= 0.8 * best[text[:len(scores)]]) & learn & ~toxic[text[:len(scores)]])
-            bad = np.union1d(bad, rng.choice(hard, min(len(hard), 8000), replace=False))
+            hard = [a + np.flatnonzero((scores >= 0.8 * best[text]) & learn[text]) for a, _, text, scores in known.scores(weights)]
+            bad = np.union1d(bad, known.choose(rng, 8000, lambda: iter(hard)))
     steep, base = _steepness(best[~kept], toxic[~kept], weight[~kept])
     return weights, steep, base
 
@@ -180,13 +247,15 @@ def learn(docs: DataFrame, labels: DataFrame, held_out: Column, most: int) -> tu
     ids = [r for value in (0, 1) for r in known.filter(F.col("toxic") == value)
            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).collect()]
     some = docs.filter(F.col("doc_id").isin([r.doc_id for r in ids])).select("doc_id", "text").filter("text is not null")
-    texts = {r.doc_id: r.text for r in some.collect()}
-    rows = [(texts[r.doc_id], r.toxic == 1) for r in ids if r.doc_id in texts]
+    texts = some.toArrow().combine_chunks()
+    place = {doc_id: i for i, doc_id in enumerate(texts["doc_id"].to_pylist())}
+    rows = [(place[r.doc_id], r.toxic == 1) for r in ids if r.doc_id in place]
     toxic = np.array([t for _, t in rows], bool)
     if not toxic.any() or toxic.all():
         return np.zeros(1 << 15, np.float32), 1e-3, 5.0 if toxic.any() else -5.0
     weight = np.where(toxic, sizes[1] / toxic.sum(), sizes[0] / (~toxic).sum())
-    return fit([t for t, _ in rows], toxic, weight / weight.mean())
+    texts = texts["text"].cast(pa.large_string()).take(pa.array([i for i, _ in rows], pa.int64()))
+    return fit(texts, toxic, weight / weight.mean())
 
 
 def probabilities(texts: pa.Array, model: tuple[np.ndarray, float, float]) -> np.ndarray:
@@ -224,7 +293,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, held_out: Column, most: i
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, most: int = 1200) -> DataFrame:
-    """The rows of ``docs`` that are not predicted to be toxic, unchanged; all labels teach."""
+    """The rows of ``docs`` that are not predicted to be toxic, unchanged; all labels teach.
+
+    Null and empty texts stay unless most labelled texts are toxic; repeated rows share one fate.
+    """
     model = learn(docs, labels, F.lit(False), most)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from meritgrid.llm.toxicity import drop_toxic, fit, probabilities, score_toxicity
+from meritgrid.llm import toxicity
+from meritgrid.llm.toxicity import CLASSES, DECAY, ENDS, STRETCH, drop_toxic, fit, probabilities, score_toxicity, stretch_scores
 
 # made-up words for the test stand in for insults
 BAD = ["gruxfop", "wobzak", "plimquort"]
@@ -55,10 +56,35 @@ def test_short_insults():
         if bad:  # made-up words of three and four letters stand in for insults
             words.insert(rng.randrange(len(words)), rng.choice(["gruk", "wob", "plim"]))
         texts.append(" ".join(words))
-    model = fit(texts[:600], toxic[:600], np.ones(600))
+    model = fit(pa.array(texts[:600]), toxic[:600], np.ones(600))
     assert ((probabilities(pa.array(texts[600:]), model) >= 0.5) == toxic[600:]).mean() >= 0.95
 
 
+def test_stretch_scores_are_kernel_sums():
+    rng = np.random.default_rng(2)
+    weights = rng.normal(size=1 << 15).astype(np.float32)
+    codes = CLASSES[np.frombuffer(b"a made-up text of some length", np.uint8)]
+    codes = codes[codes != 255]
+    found = stretch_scores(codes, weights)
+    for first, score in enumerate(found):
+        # every three letters of the stretch whose last is among its last places, at most two letters skipped
+        total = 0.0
+        for c in range(first + STRETCH - ENDS, first + STRETCH):
+            for b in range(c - 3, c):
+                for a in range(max(b - 3, c - 4), b):
+                    total += DECAY ** (c - a - 2) * weights[(int(codes[a]) << 10) | (int(codes[b]) << 5) | int(codes[c])]
+        assert abs(total - score) < 1e-4
+
+
+def test_training_in_small_steps_changes_nothing(monkeypatch):
+    docs, labels = made_up_documents(150)
+    texts, toxic = pa.array([text for _, text, *_ in docs]), np.array([t == 1 for _, t, _ in labels])
+    whole = fit(texts, toxic, np.ones(150))
+    monkeypatch.setattr(toxicity, "SPAN", 777)
+    parts = fit(texts, toxic, np.ones(150))
+    assert np.allclose(whole[0], parts[0], atol=1e-4) and np.allclose(whole[1:], parts[1:], atol=1e-3)
+
+
 def test_without_labels(spark):
     docs = spark.createDataFrame([(1, "a"), (2, None)], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")
