@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meritgrid.llm.bitmaps import likely_in
 from meritgrid.llm.components import components
 from meritgrid.llm.hashing import U64, WindowHash, mix, text_slices, words
 from meritgrid.llm.storage import stored
@@ -216,7 +217,8 @@ def _classes(docs: DataFrame, n: int, threshold: float, recall: float) -> DataFr
     sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BUCKET).cast("int").alias("blocks"))
     # one copy of each set, read from its first document; rows may repeat an id with another text, or both
     texts = texts.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("id"), F.xxhash64("text").alias("text_key"), "text")
-    sets = (texts.join(groups, ["id", "text_key"]).dropDuplicates(["id", "text_key"])
+    # most texts have no candidate and stay where they are
+    sets = (likely_in(texts, "text_key", groups).join(groups, ["id", "text_key"]).dropDuplicates(["id", "text_key"])
         .select("text", "print", "component", "members")
         .mapInArrow(with_sets, "print long, component long, members long, grams binary")
         .join(sizes, "component").withColumn("block", F.pmod("print", F.col("blocks")).cast("int"))

@@ -23,11 +23,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meritgrid.llm.bitmaps import marked, read_bitmap
 from meritgrid.llm.hashing import U64, WindowHash, mix, span_hashes, text_bytes, text_slices
 from meritgrid.llm.storage import stored
 
-#: Each bitmap has 2**BITS bits, which take 8 MB. It should have several times as many as there are frequent phrases.
-BITS = 26
 #: Distinct phrases that a task gathers before it passes their counts on.
 GATHER = 1 << 21
 #: A chunk starts at about every EVERYth place, and after LONGEST words at the latest.
@@ -123,7 +122,7 @@ def _chunks(bitmap: np.ndarray, overlap: int):
             for lang, texts in _texts_by_language(batch):
                 for _, data, offsets in text_slices(texts, 1 << 20):
                     words = Words(data, offsets)
-                    common = _marked(bitmap, mix(words.hashes ^ _seed(lang)))
+                    common = marked(bitmap, mix(words.hashes ^ _seed(lang)))
                     if not common.any():
                         continue
                     first, end, own_end = _chunk_bounds(words, common, overlap)
@@ -218,7 +217,7 @@ def _phrase_counts(most: int, bitmap: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, words, at, n, count, key in _phrases(batch, most):
-                good = np.flatnonzero((n == 1) | _marked(bitmap, key >> U64(32)))
+                good = np.flatnonzero((n == 1) | marked(bitmap, key >> U64(32)))
                 _, first, which = np.unique(key[good], return_index=True, return_inverse=True)
                 total, at, n = np.bincount(which, count[good], len(first)).astype(np.int64), at[good[first]], n[good[first]]
                 yield pa.RecordBatch.from_arrays(
@@ -228,22 +227,6 @@ def _phrase_counts(most: int, bitmap: np.ndarray):
     return run
 
 
-def _marked(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Whether the bits of the keys are set."""
-    bit = keys & U64((1 << BITS) - 1)
-    return (bitmap[bit >> U64(3)] >> (bit & U64(7)).astype(np.uint8)) & 1 == 1
-
-
-def _bitmap(words: DataFrame) -> np.ndarray:
-    """One bit for each value of the last BITS bits of ``word``; at most 2**BITS / 8 bytes."""
-    bit = F.col("word").bitwiseAND((1 << BITS) - 1) + 1
-    rows = words.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
-    found = np.zeros((1 << BITS) // 8, np.uint8)
-    for r in rows:
-        found[(r.part - 1) * 4096:r.part * 4096] = np.frombuffer(r.bits, np.uint8)
-    return found
-
-
 def count_phrases(docs: DataFrame, most: int = 5, least: int = 100) -> tuple[DataFrame, DataFrame]:
     """All phrases of up to ``most`` words that occur ``least`` times in a language, and each language's words.
 
@@ -252,12 +235,12 @@ def count_phrases(docs: DataFrame, most: int = 5, least: int = 100) -> tuple[Dat
     texts = docs.select(F.coalesce("lang", F.lit("und")).cast("string").alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     counted = stored(texts.mapInArrow(_word_counts, "lang string, word long, count long")
                      .groupBy("lang", "word").agg(F.sum("count").alias("count")), "word-counts")
-    chunks = texts.mapInArrow(_chunks(_bitmap(counted.filter(F.col("count") >= least)), most - 1), "lang string, chunk string, own int, count long")
+    chunks = texts.mapInArrow(_chunks(read_bitmap(counted.filter(F.col("count") >= least), "word"), most - 1), "lang string, chunk string, own int, count long")
     chunks = stored(chunks.groupBy("lang", "chunk", "own").agg(F.sum("count").alias("count")), "chunks")
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     often = (chunks.mapInArrow(_short_counts(most, shards), "shard int, hashes binary, counts binary")
              .groupBy("shard").applyInArrow(_frequent(least), "word long"))
-    phrases = (chunks.mapInArrow(_phrase_counts(most, _bitmap(often)), "lang string, phrase string, words int, count long")
+    phrases = (chunks.mapInArrow(_phrase_counts(most, read_bitmap(often, "word")), "lang string, phrase string, words int, count long")
                .groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count")).filter(F.col("count") >= least))
     return stored(phrases, "phrases"), counted.groupBy("lang").agg(F.sum("count").alias("n"))
 

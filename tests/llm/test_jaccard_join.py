@@ -7,6 +7,7 @@ import pytest
 from meritgrid.llm import jaccard_join
 from meritgrid.llm.components import components
 from meritgrid.llm.jaccard_join import keep_one_of_each, near_duplicates
+from tests.llm.patterns import twins
 
 
 def made_up_documents(seed: int) -> list[tuple]:
@@ -84,3 +85,8 @@ def test_components_of_a_long_path(spark):
     lone = spark.createDataFrame([(500, 501), (501, 501)], "a long, b long")
     found = {r.node: r.component for r in components(path.union(lone)).collect()}
     assert found == {i: 0 for i in range(101)} | {500: 500, 501: 500}
+
+
+def test_long_patterned_words_differ(spark):
+    docs = spark.createDataFrame([(i, f"one two {word} three four") for i, word in enumerate(twins())], "doc_id long, text string")
+    assert {r.n_links for r in near_duplicates(docs).collect()} == {0}
