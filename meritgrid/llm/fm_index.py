@@ -17,9 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from meritgrid.llm.hashing import words
 from meritgrid.llm.repeats import Passages, covered, finish_repeats, flat_ranges
+from meritgrid.llm.storage import quoted
 
 
 class BitVector:
@@ -189,9 +191,11 @@ def without_seen_passages(docs: DataFrame, width: int = 20) -> DataFrame:
                  for text, own in zip(table["text"].to_pylist(), spans, strict=True)]
         return pa.table({"text": pa.array(texts, pa.string()), "rest": table["rest"].combine_chunks()})
 
-    rows = docs.select("doc_id", "text", F.struct(*(F.col(x) for x in names if x != "text")).alias("rest"))
-    kind = rows.schema["rest"].dataType.simpleString()
-    found = finish_repeats(rows, _passages(width), shorten, f"text string, rest {kind}").select("text", "rest.*")
+    rest = F.struct(*(docs[quoted(x)].alias(x) for x in names if x != "text"))
+    rows = docs.select("doc_id", "text", rest.alias("rest"))
+    schema = StructType([StructField("text", StringType()), rows.schema["rest"]])
+    found = finish_repeats(rows, _passages(width), shorten, schema)
+    found = found.select(*(F.col("text") if x == "text" else F.col("rest")[x].alias(x) for x in names))
     if "n_chars" in names:
         found = found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return found.select(*names)
+    return found

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meritgrid.llm.storage import stored
+from meritgrid.llm.storage import quoted, stored
 
 #: Ranges into which the documents of each source are dealt, so that no task orders a whole source.
 RANGES = 1024
@@ -54,9 +54,12 @@ def schedule(weights: list[float], blocks: list[int]) -> list[array]:
     return slots
 
 
-def mix_sources(docs: DataFrame, weights: DataFrame, size: Column, block: int, seed: int = 0) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: DataFrame, size: Column, block: int, seed: int = 0,
+                places: tuple[str, str] = ("mix_slot", "mix_start")) -> DataFrame:
     """Place every document in one mixed order; adds ``mix_slot`` and ``mix_start``, which sort it.
 
+    ``places`` gives these columns other names; older columns of the same names are replaced.
+
     ``weights`` has distinct (source, weight) rows with positive weights.
     ``size`` measures a document (say, its characters; at least 1 is counted) and
     ``block`` is the size of a block. The documents of a source are shuffled by
@@ -66,7 +69,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: Column, block: int, s
     repeated. A null source is a source of its own; one without a weight is an
     error. Null sizes and empty texts count 1; equal rows each get a place.
     """
-    names = {x: f"__mix_{x}" for x in ("range", "key", "size", "before", "offset", "source", "at", "name", "turn", "slot")}
+    names = {x: f"__mix_{x}" for x in ("range", "key", "size", "before", "offset", "source", "at", "name", "turn", "slot", "start")}
     n = {k: F.col(v) for k, v in names.items()}
     ids = F.xxhash64("doc_id", F.lit(seed))
     placed = (docs.withColumn(names["size"], F.coalesce(F.greatest(size.cast("long"), F.lit(1)), F.lit(1)))
@@ -79,11 +82,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: Column, block: int, s
     own = Window.partitionBy("source", names["range"]).orderBy(names["key"], "doc_id").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn(names["before"], F.coalesce(F.sum(n["size"]).over(own), F.lit(0)))
     placed = placed.join(ranges, F.col("source").eqNullSafe(n["source"]) & (n["range"] == n["at"]), "left")
-    placed = placed.withColumn("mix_start", (n["offset"] + n["before"]).cast("long"))
+    placed = placed.withColumn(names["start"], (n["offset"] + n["before"]).cast("long"))
     placed = placed.join(plan.toDF(names["name"], names["turn"], names["slot"]),
                          F.col("source").cast("string").eqNullSafe(n["name"])
-                         & (F.floor(F.col("mix_start") / block) == n["turn"]), "left")
-    return placed.select(*(F.col(x) for x in docs.columns), n["slot"].alias("mix_slot"), "mix_start")
+                         & (F.floor(n["start"] / block) == n["turn"]), "left")
+    slot, start = places
+    return placed.select(*(F.col(quoted(x)) for x in docs.columns if x not in places), n["slot"].alias(slot), n["start"].alias(start))
 
 
 def _places(totals: DataFrame, weights: DataFrame, block: int) -> DataFrame:
@@ -108,9 +112,11 @@ def in_mixed_order(docs: DataFrame, block: int, power: float = 0.5, places: bool
 
     Sources are weighted by their characters to a power. Spark may read written files
     back in another order; with ``places`` the rows keep ``mix_slot`` and ``mix_start``,
-    which sort them again.
+    which sort them again. Null and empty texts count as one character, a null source is
+    a source of its own, and repeated rows all stay.
     """
     chars = F.length("text")
-    mixed = mix_sources(docs, flattened_weights(docs, chars, power), chars, block)
-    mixed = mixed.repartitionByRange("mix_slot", "mix_start").sortWithinPartitions("mix_slot", "mix_start")
-    return mixed if places else mixed.select(*docs.columns)
+    names = ("mix_slot", "mix_start") if places else ("__mix_slot", "__mix_start")
+    mixed = mix_sources(docs, flattened_weights(docs, chars, power), chars, block, places=names)
+    mixed = mixed.repartitionByRange(*names).sortWithinPartitions(*names)
+    return mixed if places else mixed.drop(*names)

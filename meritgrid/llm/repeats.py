@@ -26,6 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meritgrid.llm.hashing import U64, WindowHash, text_slices, windows_minimum
 
@@ -142,7 +143,7 @@ def _spans(first: np.ndarray, repeated: np.ndarray, windows: np.ndarray, width:
     return segment[start[hit]], place[start[hit]], place[end[hit]] + width
 
 
-def finish_repeats(docs: DataFrame, what: Passages, finish: Finish, schema: str) -> DataFrame:
+def finish_repeats(docs: DataFrame, what: Passages, finish: Finish, schema: str | StructType) -> DataFrame:
     """Find the repeats in ``docs`` (doc_id, text, and ``rest`` for ``finish`` if it is there) and make rows of them.
 
     ``finish`` gets the documents of one part, in order, and for each the starts

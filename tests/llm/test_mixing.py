@@ -5,7 +5,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from meritgrid.llm.mixing import flattened_weights, mix_sources, schedule
+from meritgrid.llm.mixing import flattened_weights, in_mixed_order, mix_sources, schedule
 
 
 @pytest.mark.parametrize("weights", [
@@ -50,3 +50,10 @@ def test_odd_rows(spark):
     assert mixed.count() == 5
     empty = docs.limit(0)
     assert mix_sources(empty, flattened_weights(empty, F.length("text")), F.length("text"), block=10).count() == 0
+
+
+def test_clashing_columns_stay(spark):
+    docs = spark.createDataFrame([(1, "a", "x", 7, "u"), (2, "b", "y", 8, None)], "doc_id long, text string, source string, mix_slot int, `a b.c` string")
+    found = in_mixed_order(docs, 10)
+    assert found.columns == docs.columns and {r.mix_slot for r in found.collect()} == {7, 8}
+    assert in_mixed_order(docs, 10, places=True).columns == ["doc_id", "text", "source", "a b.c", "mix_slot", "mix_start"]

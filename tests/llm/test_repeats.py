@@ -6,8 +6,9 @@ import re
 
 import pytest
 
-from meritgrid.llm.fm_index import remove_seen_passages
+from meritgrid.llm.fm_index import remove_seen_passages, without_seen_passages
 from meritgrid.llm.suffix_levels import remove_seen_bytes
+from tests.llm.patterns import twins
 
 SCHEMA = "doc_id long, text string, part string, shard int"
 
@@ -75,3 +76,24 @@ def test_kept_text_and_empty_input(spark):
     assert {r.doc_id: bytes(r.kept) for r in remove_seen_bytes(docs).collect()} == {1: text.encode(), 2: b" tail"}
     assert remove_seen_passages(docs.limit(0)).count() == 0
     assert remove_seen_bytes(docs.limit(0)).count() == 0
+
+
+def test_long_patterned_words_differ(spark):
+    line = " ".join(f"w{i}" for i in range(10))
+    docs = spark.createDataFrame([(i, f"{line} {word} {line}") for i, word in enumerate(twins())], "doc_id long, text string")
+    assert [r.n_removed for r in remove_seen_passages(docs).collect()] == [0, 0]
+
+
+def test_very_long_texts(spark):
+    text = " ".join(f"w{i}" for i in range(200_000))
+    docs = spark.createDataFrame([(2, text + " end"), (1, text)], "doc_id long, text string")
+    assert {r.doc_id: r.n_removed for r in remove_seen_passages(docs).collect()} == {1: 0, 2: 200_000}
+    assert {r.doc_id: r.n_removed for r in remove_seen_bytes(docs).collect()} == {1: 0, 2: len(text)}
+
+
+def test_odd_column_names_stay(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    docs = spark.createDataFrame([(1, text, "a", 2), (2, text, None, 3)], "doc_id long, text string, `page url.x` string, rest int")
+    found = without_seen_passages(docs)
+    assert found.columns == docs.columns
+    assert {(r.doc_id, r.text, r["page url.x"], r.rest) for r in found.collect()} == {(1, text, "a", 2), (2, "", None, 3)}
