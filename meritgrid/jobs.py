@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from . import policy as P
-from .plans import absence, achievement, elpa, graduation, growth, participation, pipelines, scoring
+from .plans import absence, achievement, coverage, districts, elpa, graduation, growth, participation, pipelines, scoring, student_tests
 from .session import new_run_dir
 from .sources import ingest
 from .sources.tables import load_inputs, read_table
@@ -316,6 +316,42 @@ def band_movement_growth(spark: SparkSession, data_dir: str, year: int = YEAR) -
                                             year)
 
 
+# --- student-level test records ------------------------------------------------
+
+def school_base_from_students(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The school-level test count file, counted from student records; writes it."""
+    table = student_tests.school_base_from_students(read_table(spark, data_dir, "student_tests"),
+                                                    read_table(spark, data_dir, "student_demographics"))
+    return write_and_reload(spark, table, f"{new_run_dir(spark, 'student-counts')}/school_base")
+
+
+def subgroup_growth_students(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Subgroup growth from the matched test records of single students; writes the table."""
+    table = student_tests.subgroup_growth(read_table(spark, data_dir, "student_tests"),
+                                          read_table(spark, data_dir, "student_demographics"),
+                                          _pools(spark, data_dir, year), year)
+    return write_and_reload(spark, table, f"{new_run_dir(spark, 'subgroup-growth')}/subgroup_growth")
+
+
+def chronic_absence_proficiency(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Test proficiency of chronically absent students and of the others, per school and subject."""
+    spells, calendars, _ = _spells(spark, data_dir)
+    return student_tests.chronic_absence_proficiency(spells, calendars,
+                                                     read_table(spark, data_dir, "student_tests"), year)
+
+
+def untested_students(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """Enrolled students of grades 3-8 without a test record in Math, ELA or Science."""
+    return student_tests.untested_students(read_table(spark, data_dir, "attendance_spells"),
+                                           read_table(spark, data_dir, "student_tests"), year)
+
+
+def input_coverage_report(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """For every school, which inputs of the year hold it."""
+    names = ("roster", "title_one_schools", "school_calendars", *coverage.COUNTED)
+    return coverage.input_coverage({name: read_table(spark, data_dir, name) for name in names}, year)
+
+
 # --- growth, graduation, participation ---------------------------------------
 
 def hs_growth_composite(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
@@ -431,6 +467,25 @@ def preview_scorecard(spark: SparkSession, data_dir: str, year: int = YEAR) -> D
     return tables["scorecard"]
 
 
+def metrics_report(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """The preview's matrix with weights and letters and a row of subgroup means; also written as CSV."""
+    run = _preview_run(spark, data_dir, year, "scores")
+    t = run.tables
+    report = run.save("metrics_report", scoring.metrics_report(t["indicator_matrix"], t["subgroup_means"], t))
+    write_csv(report, run.path("metrics_report_csv"), sort_by=["system", "school", "subgroup"])
+    return report
+
+
+def district_scorecard(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """The preview rating with whole districts as the rated entities; also written as CSV."""
+    return districts.run_district_preview(spark, load_inputs(spark, data_dir), new_run_dir(spark, "districts"), year)
+
+
+def model_preview_comparison(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
+    """The final grades of both ratings side by side, with how many schools moved alike."""
+    return scoring.compare_scorecards(preview_scorecard(spark, data_dir, year), model_scorecard(spark, data_dir, year))
+
+
 def grade_distribution_by_pool(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
     """Schools per pool and final grade in the preview scorecard, with shares."""
     return scoring.grade_distribution_by_pool(preview_scorecard(spark, data_dir, year))

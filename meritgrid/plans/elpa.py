@@ -42,10 +42,15 @@ def score(c: str) -> F.Column:
     return F.trim(F.col(c)).try_cast(SCORE)
 
 
+def district_number() -> F.Column:
+    """The system in a district code, which has two letters before it."""
+    return F.expr("try_cast(substring(district_code, 3) AS BIGINT)")
+
+
 def typed_records(elpa: DataFrame) -> DataFrame:
     """Typed records: numeric system (district code after two letters), scores and flags."""
     return elpa.select(
-        "test_year", F.expr("try_cast(substring(district_code, 3) AS BIGINT)").alias("system"),
+        "test_year", district_number().alias("system"),
         F.col("school_code").alias("school"), "student_id", "grade", "time_in_program",
         is_code("race_black", "Y").alias("black"), is_code("ethnicity_hispanic", "H").alias("hispanic"),
         is_code("race_native", "Y").alias("native"), is_code("race_pacific", "Y").alias("pacific"),

@@ -197,13 +197,65 @@ def indicator_letters_long(matrix: DataFrame) -> DataFrame:
     return to_long(matrix, KEYS, {ind: POINTS[ind] for ind in P.INDICATORS}, "indicator", "points")
 
 
+#: The two letters behind each indicator of the metrics report: the indicator table, its absolute and its improvement letter.
+LETTER_PAIRS = {
+    "achievement": ("achievement_grades", "grade_abs", "grade_target"),
+    "grad": ("graduation_grades", "grade_grad_abs", "grade_grad_target"),
+    "ready_grad": ("ready_graduate_grades", "grade_ready_abs", "grade_ready_target"),
+    "absenteeism": ("absenteeism_grades", "grade_absolute", "grade_reduction"),
+}
+
+
+def metrics_report(matrix: DataFrame, means: DataFrame, letters: dict[str, DataFrame],
+                   policy: P.Policy = P.PREVIEW) -> DataFrame:
+    """Everything behind a school's grade: the matrix with weights and letters, and a row of subgroup means.
+
+    ``letters`` holds the indicator tables named in ``LETTER_PAIRS``. The extra row of each
+    school is called "Subgroups" and has only the means of its subgroups' points.
+    """
+    rows = weighted(matrix.drop("total_weight"), POINTS, policy, exact_points=True)
+    for ind, (table, absolute, target) in LETTER_PAIRS.items():
+        rows = rows.join(letters[table].select(*KEYS, letter_points(absolute).alias(f"{ind}_abs"),
+                                               letter_points(target).alias(f"{ind}_target")), KEYS, "left")
+    rows = rows.withColumns({f"weight_{ind}": F.col(f"_w_{ind}") / 100.0 for ind in P.INDICATORS})
+    pairs = [f"{ind}_{kind}" for ind in LETTER_PAIRS for kind in ("abs", "target")]
+    rows = rows.select(*KEYS, "pool", "designation_ineligible", *[F.col(c).cast("double") for c in POINTS.values()], *pairs,
+                       *[f"weight_{ind}" for ind in P.INDICATORS], "total_weight", "subgroup_average")
+    extra = means.select(*SCHOOL, F.lit("Subgroups").alias("subgroup"), "pool",
+                         *[F.col(MEANS[ind]).alias(POINTS[ind]) for ind in P.INDICATORS])
+    return rows.unionByName(extra, allowMissingColumns=True)
+
+
+def compare_scorecards(preview: DataFrame, model: DataFrame) -> DataFrame:
+    """Both final grades of every school, and how many schools of its pool share this pair of grades.
+
+    A school that only one of the ratings covers has NULL for the other. ``differs``
+    ignores the minus of a preview grade, which marks targeted support.
+    """
+    both = preview.select(*SCHOOL, "pool", F.col("final_grade").alias("preview_grade"), F.col("final_average").alias("preview_average")).join(
+        model.select(*SCHOOL, F.col("pool").alias("_pool"), F.col("final_grade").alias("model_grade"),
+                     F.col("overall_average").alias("model_average")), SCHOOL, "full")
+    both = both.withColumn("pool", F.coalesce("pool", "_pool")).drop("_pool")
+    pair = ["pool", "preview_grade", "model_grade"]
+    moves = both.groupBy(*[F.col(c).alias(f"_{c}") for c in pair]).agg(F.count(F.lit(1)).alias("n_schools_alike"))
+    # one row per pool and pair of grades
+    rows = both.join(F.broadcast(moves), [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in pair])
+    letter = F.rtrim(F.col("preview_grade"), F.lit("-"))
+    return rows.select(*SCHOOL, "pool", "preview_grade", "preview_average", "model_grade", "model_average",
+                       (~letter.eqNullSafe(F.col("model_grade"))).alias("differs"), "n_schools_alike")
+
+
+def title_one_codes(title_one: DataFrame) -> DataFrame:
+    """The system and school of every row of the Title I list whose composite code can be read."""
+    code = F.trim(F.col("school_code"))
+    return (title_one.where(code.rlike(r"^\d+-\d+$"))
+            .select(F.regexp_extract(code, r"^(\d+)-(\d+)$", 1).try_cast("long").alias("system"),
+                    F.regexp_extract(code, r"^(\d+)-(\d+)$", 2).try_cast("long").alias("school")))
+
+
 def title_one_flags(roster: DataFrame, title_one: DataFrame) -> DataFrame:
     """1 when the school's system-school code is on the Title I list, else 0."""
-    code = F.trim(F.col("school_code"))
-    listed = (title_one.where(code.rlike(r"^\d+-\d+$"))
-              .select(F.regexp_extract(code, r"^(\d+)-(\d+)$", 1).try_cast("long").alias("system"),
-                      F.regexp_extract(code, r"^(\d+)-(\d+)$", 2).try_cast("long").alias("school"))
-              .distinct().withColumn("_listed", F.lit(1)))
+    listed = title_one_codes(title_one).distinct().withColumn("_listed", F.lit(1))
     rows = roster.select(*SCHOOL).join(listed, SCHOOL, "left")
     return rows.select(*SCHOOL, F.coalesce(F.col("_listed"), F.lit(0)).cast("int").alias("title_1"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -46,6 +46,9 @@ SCHEMAS: dict[str, T.StructType] = {
                             ("race_black", S), ("ethnicity_hispanic", S), ("race_native", S),
                             ("race_pacific", S), ("race_asian", S), ("race_white", S),
                             ("iep_status", S), ("literacy_level", S), ("composite_level", S)),
+    "student_tests": _schema(("test_year", I), ("system", L), ("school", L), ("student_key", L),
+                             ("ethnic_origin", S), ("grade", S), ("subject", S),
+                             ("performance_level", S)),
 }
 
 TABLES = tuple(SCHEMAS)
@@ -71,5 +74,5 @@ class Inputs:
 
 
 def load_inputs(spark: SparkSession, data_dir: str) -> Inputs:
-    """Load every raw input table from a folder of Parquet files."""
-    return Inputs(**{name: read_table(spark, data_dir, name) for name in TABLES})
+    """Load the raw inputs of a rating run from a folder of Parquet files."""
+    return Inputs(**{f.name: read_table(spark, data_dir, f.name) for f in fields(Inputs)})
