@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .tables import SCHEMAS
+
 NULL_TOKENS = ("", "NA")
 POSITIONAL_TYPES = {"i": T.LongType(), "d": T.DoubleType(), "c": T.StringType(),
                     "D": T.DateType(), "T": T.TimestampNTZType()}
@@ -45,16 +47,23 @@ def typed_from_text(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def read_delimited(spark: SparkSession, path, schema: T.StructType, sep: str = ",",
-                   header: bool = True) -> DataFrame:
+                   header: bool = True, rename=None) -> DataFrame:
     """Header CSV or tab-delimited text typed by ``schema``.
 
     With a header, columns are matched by name, so extra source columns are
-    ignored and a declared column missing from the file is NULL; without one,
-    columns are taken by position.
+    ignored and a declared column missing from the file is NULL; ``rename`` may turn
+    the header's names into the declared ones first. Without a header, columns are
+    taken by position.
+
+    Text comes back as it was written, with quotes (doubled inside a quoted field),
+    separators, line breaks and blanks. A field may hold a line break, so a file is
+    read from its start by one task; deliver large extracts as several files.
     """
-    reader = spark.read.option("sep", sep).option("mode", "PERMISSIVE")
+    reader = (spark.read.option("sep", sep).option("mode", "PERMISSIVE").option("multiLine", "true")
+              .option("lineSep", "\n").option("quote", '"').option("escape", '"'))
     if header:
         raw = reader.option("header", "true").option("inferSchema", "false").csv(path)
+        raw = rename(raw) if rename else raw
         present = set(raw.columns)
         raw = raw.select(*[F.col(f"`{f.name}`") if f.name in present
                            else F.lit(None).cast("string").alias(f.name) for f in schema.fields])
@@ -64,6 +73,21 @@ def read_delimited(spark: SparkSession, path, schema: T.StructType, sep: str = "
     return typed_from_text(raw, schema)
 
 
+def load_spell_extracts(spark: SparkSession, spells_path: str, demographics_path: str) -> DataFrame:
+    """Enrollment spells from comma-separated text, with student flags from tab-separated demographics.
+
+    Both extracts have a header; that of the demographics may be written in any style,
+    such as ``Student Key``. Every spell record gives one row. ``ed``, ``el`` and ``swd``
+    are NULL where the student is unknown or has no demographic record.
+    """
+    from ..operators import clean_names
+    from ..plans.absence import student_flags
+    spells = read_delimited(spark, spells_path, SCHEMAS["attendance_spells"])
+    demographics = read_delimited(spark, demographics_path, SCHEMAS["student_demographics"], sep="\t", rename=clean_names)
+    flags = student_flags(demographics.where(F.col("student_key").isNotNull()))
+    return spells.join(flags, "student_key", "left").select(*spells.columns, "ed", "el", "swd")
+
+
 def _coerce(frame: pd.DataFrame, schema: T.StructType) -> pd.DataFrame:
     """Coerce parsed cells to the declared types; unparseable cells become missing."""
     out = pd.DataFrame(index=frame.index)

@@ -6,7 +6,7 @@ import zipfile
 import pandas as pd
 from pyspark.sql import types as T
 
-from meritgrid.sources.readers import (parse_first_sheet, read_delimited, read_stata_files,
+from meritgrid.sources.readers import (load_spell_extracts, parse_first_sheet, read_delimited, read_stata_files,
                                        read_workbooks, schema_from_positions)
 from meritgrid.sources.writers import dated_path, write_csv
 
@@ -24,6 +24,19 @@ def test_delimited_text_with_null_tokens(spark, tmp_path):
     assert [tuple(r) for r in tsv] == [(5, "Five", 1.5)]
 
 
+def test_spell_extracts_get_student_flags(spark, tmp_path):
+    (tmp_path / "spells").mkdir()
+    header = "school_year,district_no,school_no,student_key,grade,begin_date,extract_ts,extra\n"
+    (tmp_path / "spells/1.csv").write_text(header + '2017,1,2,7,"0""5,\n x",2016-08-01,2017-06-30 10:11:12.123456,z\n')
+    (tmp_path / "spells/2.csv").write_text(header + "2017,1,2,8,NA,bad,,\n2017,1,2,,05,,,\n")
+    (tmp_path / "people.tsv").write_text("Student Key\tDirect Cert (Econ Dis)\tEnglish Learner\tP01\n7\tN\tY\t\n7\tY\t\t\n")
+    rows = {r.student_key: r for r in load_spell_extracts(spark, str(tmp_path / "spells"), str(tmp_path / "people.tsv")).collect()}
+    assert len(rows) == 3
+    assert (rows[7].grade, rows[7].begin_date, rows[7].extract_ts) == ('0"5,\n x', dt.date(2016, 8, 1), dt.datetime(2017, 6, 30, 10, 11, 12, 123456))
+    assert (rows[7].ed, rows[7].el, rows[7].swd) == (True, True, False)
+    assert (rows[8].grade, rows[8].begin_date, rows[8].ed) == (None, None, None) and rows[None].el is None
+
+
 def test_stata_files_in_parallel(spark, tmp_path):
     for i in range(3):
         frame = pd.DataFrame({"school": [i, i + 10], "name": [f"s{i}", "x"], "rate": [1.5 * i, None]})
