@@ -32,7 +32,7 @@ from meritgrid.llm.repeats import flat_ranges
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 #: Words that a task remembers; beyond that it starts afresh and encodes returning words again.
-REMEMBERED = 1_500_000
+REMEMBERED = 700_000
 
 
 def read_model(path: str | None = None) -> bytes:
