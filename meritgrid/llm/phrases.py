@@ -14,6 +14,7 @@ of fixed size tells what is frequent; what passes by chance is dropped by the ex
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -114,10 +115,30 @@ def _chunk_bounds(words: Words, common: np.ndarray, overlap: int) -> tuple[np.nd
     return place[first], end, own_end
 
 
-def _chunks(bitmap: np.ndarray, overlap: int):
-    """Texts to distinct chunks: lang, chunk, own (the words that start in it) and count."""
+CHUNK = pa.schema([("lang", pa.string()), ("chunk", pa.string()), ("own", pa.int32()), ("count", pa.int64())])
+
+
+def _added_up(parts: list[pa.Table]) -> pa.Table:
+    """The distinct chunks of several tables in order, with their counts added up."""
+    table = pa.concat_tables(parts).group_by(["lang", "chunk", "own"]).aggregate([("count", "sum")]).rename_columns(CHUNK.names)
+    return table.sort_by([("lang", "ascending"), ("chunk", "ascending")])
+
+
+def _chunks(bitmap: np.ndarray, overlap: int, shards: int):
+    """Texts to distinct chunks: lang, chunk, own (the words that start in it) and count.
+
+    They are packed by shard; in order and together they compress far better than as rows.
+    """
+
+    def packed(found: dict[int, list[pa.Table]]) -> Iterator[pa.RecordBatch]:
+        for shard, parts in found.items():
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, CHUNK, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+                out.write_table(_added_up(parts))
+            yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([sink.getvalue().to_pybytes()], pa.binary())], names=["shard", "chunks"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = defaultdict(list), 0
         for batch in batches:
             for lang, texts in _texts_by_language(batch):
                 for _, data, offsets in text_slices(texts, 1 << 20):
@@ -127,15 +148,27 @@ def _chunks(bitmap: np.ndarray, overlap: int):
                         continue
                     first, end, own_end = _chunk_bounds(words, common, overlap)
                     own = own_end - first
-                    key = mix(WindowHash(words.hashes).of(first, end) + own.astype(U64))
-                    _, at, count = np.unique(key, return_index=True, return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(at), pa.string()), words.spell(first[at], end[at]).cast(pa.string()),
-                         pa.array(own[at].astype(np.int32)), pa.array(count)], names=["lang", "chunk", "own", "count"])
+                    key, at, count = np.unique(mix(WindowHash(words.hashes).of(first, end) + own.astype(U64)), return_index=True, return_counts=True)
+                    # keys are in order, so each shard has a range of them
+                    cuts = np.searchsorted(key >> U64(32), (np.arange(shards + 1, dtype=U64) << U64(32)) // U64(shards))
+                    texts_ = words.spell(first[at], end[at]).cast(pa.string())
+                    table = pa.table([pa.array([lang] * len(at), pa.string()), texts_, pa.array(own[at].astype(np.int32)), pa.array(count)], schema=CHUNK)
+                    for shard in np.flatnonzero(np.diff(cuts)).tolist():
+                        found[shard].append(table.slice(cuts[shard], cuts[shard + 1] - cuts[shard]))
+                    size += len(at)
+            if size > GATHER:
+                yield from packed(found)
+                found, size = defaultdict(list), 0
+        yield from packed(found)
 
     return run
 
 
+def _dictionary(table: pa.Table) -> pa.Table:
+    """A shard's packed chunks to the distinct ones."""
+    return _added_up([pa.ipc.open_stream(x).read_all() for x in table["chunks"].to_pylist()])
+
+
 def _phrases(batch: pa.RecordBatch, most: int) -> Iterator[tuple[str, Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For each language the phrases in its chunks: first word, number of words, count, and a hash."""
     for lang in pc.unique(batch["lang"]):
@@ -235,9 +268,10 @@ def count_phrases(docs: DataFrame, most: int = 5, least: int = 100) -> tuple[Dat
     texts = docs.select(F.coalesce("lang", F.lit("und")).cast("string").alias("lang"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     counted = stored(texts.mapInArrow(_word_counts, "lang string, word long, count long")
                      .groupBy("lang", "word").agg(F.sum("count").alias("count")), "word-counts")
-    chunks = texts.mapInArrow(_chunks(read_bitmap(counted.filter(F.col("count") >= least), "word"), most - 1), "lang string, chunk string, own int, count long")
-    chunks = stored(chunks.groupBy("lang", "chunk", "own").agg(F.sum("count").alias("count")), "chunks")
     shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    common = read_bitmap(counted.filter(F.col("count") >= least), "word")
+    chunks = stored(texts.mapInArrow(_chunks(common, most - 1, shards), "shard int, chunks binary")
+                    .groupBy("shard").applyInArrow(_dictionary, "lang string, chunk string, own int, count long"), "chunks")
     often = (chunks.mapInArrow(_short_counts(most, shards), "shard int, hashes binary, counts binary")
              .groupBy("shard").applyInArrow(_frequent(least), "word long"))
     phrases = (chunks.mapInArrow(_phrase_counts(most, read_bitmap(often, "word")), "lang string, phrase string, words int, count long")
