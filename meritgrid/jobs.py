@@ -514,22 +514,11 @@ def gap_score(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame
 
 # --- incremental tables -------------------------------------------------------
 
-def attendance_summary_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-student absence summary, merged from extract days of enrollment spells."""
-    from .streaming.spells import apply_spell_batches, extract_day
-    root = new_run_dir(spark, "absence-summary")
-    summary = apply_spell_batches(spark, root, extract_day(read_table(spark, data_dir, "attendance_spells")))
-    return summary.select("school_year", "district_no", "school_no", "grade", "student_key",
-                          "n_absences", "isp_days", "n_spells")
-
-
 def scorecard_history_upsert(spark: SparkSession, data_dir: str, year: int = YEAR) -> DataFrame:
-    """Preview scorecard merged into a history keyed by year and school (run twice: one row per key)."""
+    """The preview scorecard as the year's part of a history table."""
     from .streaming.history import upsert_history
-    root = new_run_dir(spark, "scorecard-history")
-    card = preview_scorecard(spark, data_dir, year)
-    upsert_history(spark, root, card, year)
-    return upsert_history(spark, root, card, year)
+    return upsert_history(spark, f"{new_run_dir(spark, 'scorecard-history')}/history",
+                          preview_scorecard(spark, data_dir, year), year)
 
 
 # --- ingest -------------------------------------------------------------------

@@ -1,28 +1,21 @@
-"""A scorecard history table keyed by year and school."""
+"""A scorecard history table partitioned by year."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import VersionedTables
+from .tables import replace_partitions
 
 HISTORY_KEYS = ["year", "system", "school"]
 
 
-def upsert_history(spark: SparkSession, root: str, scorecard: DataFrame, year: int) -> DataFrame:
-    """Merge one run's scorecard into the history: the run's rows replace those of the same key.
+def upsert_history(spark: SparkSession, path: str, scorecard: DataFrame, year: int) -> DataFrame:
+    """Put one run's scorecard in place of the year's earlier one; other years keep their files.
 
-    A rerun of the same year replaces its rows again, so the history keeps one
-    row per year and school; a stop before the commit leaves the previous
-    version in force. Returns the history table.
+    So the history has one row per year and school however often a year is rated.
+    Returns the history table.
     """
-    store = VersionedTables(spark, root)
-    current = store.latest()
     rows = scorecard.withColumn("year", F.lit(year).cast("int"))
-    rows = rows.select(*HISTORY_KEYS, *[c for c in rows.columns if c not in HISTORY_KEYS])
-    previous = store.read("history", current)
-    if previous is not None:
-        rows = previous.join(rows.select(*HISTORY_KEYS), HISTORY_KEYS, "left_anti").unionByName(rows)
-    store.commit((current or 0) + 1, {"history": rows})
-    return store.read("history")
+    replace_partitions(rows, path, "year")
+    return spark.read.parquet(path).select(*HISTORY_KEYS, *[c for c in rows.columns if c not in HISTORY_KEYS])
