@@ -8,7 +8,7 @@ import pytest
 from meritgrid import jobs
 from meritgrid import policy as P
 from meritgrid.plans import achievement, districts, graduation
-from meritgrid.plans.scoring import POINTS
+from meritgrid.plans.scoring import POINTS, compare_scorecards
 from meritgrid.session import work_dir
 from meritgrid.sources.tables import SCHEMAS, load_inputs
 
@@ -87,3 +87,13 @@ def test_metrics_report(spark, data_root):
     lines = [x for part in sorted(written.glob("part-*")) for x in csv.DictReader(part.open())]
     assert len(lines) == len(rows) and list(lines[0]) == report.columns
     assert {x["weight_elpa"] for x in lines if x["subgroup"] == "Subgroups"} == {""}
+
+
+def test_both_ratings_side_by_side(spark):
+    preview = spark.createDataFrame([(1, 1, "K8", "A-", 3.2), (1, 2, "K8", "A", 3.5), (1, 3, "HS", None, None), (1, 4, "K8", "A-", 3.1)],
+                                    "system long, school long, pool string, final_grade string, final_average double")
+    model = spark.createDataFrame([(1, 1, "K8", "B", 2.2), (1, 2, "K8", "A", 3.1), (1, 3, "HS", None, None), (1, 4, "K8", "B", 2.1), (1, 5, "HS", "C", 1.5)],
+                                  "system long, school long, pool string, final_grade string, overall_average double")
+    found = {r.school: (r.pool, r.preview_grade, r.model_grade, r.differs, r.n_schools_alike) for r in compare_scorecards(preview, model).collect()}
+    assert found == {1: ("K8", "A-", "B", True, 2), 2: ("K8", "A", "A", False, 1), 3: ("HS", None, None, False, 1),
+                     4: ("K8", "A-", "B", True, 2), 5: ("HS", None, "C", True, 1)}

@@ -173,12 +173,12 @@ def test_large_values_and_tied_codes(spark):
 
 
 def test_a_day_may_arrive_in_parts(spark, tmp_path):
-    from meritgrid.streaming.spells import apply_spell_batches
-    rows = spells(spark, [(1, "05", "B", 180, 4), (1, "06", "W", 170, 9), (1, "07", "W", 90, 1)]).withColumn("_batch", F.lit("2017-06-20"))
+    from meritgrid.streaming.spells import apply_spell_batch
+    rows = spells(spark, [(1, "05", "B", 180, 4), (1, "06", "W", 170, 9), (1, "07", "W", 90, 1)])
     first, second = rows.where("grade = '05'"), rows.where("grade <> '05'")
     for i, parts in enumerate([[first, second], [second, first, second], [rows]]):
-        for part in parts:
-            summary = apply_spell_batches(spark, f"{tmp_path}/{i}", part)
+        for n, part in enumerate(parts):
+            summary = apply_spell_batch(spark, f"{tmp_path}/{i}", f"2017-06-20-{n}", part)
         assert sorted((r.grade, r.isp_days) for r in summary.collect()) == [("05", 180), ("06", 170), ("07", 90)]
 
 
