@@ -80,12 +80,12 @@ def load_spell_extracts(spark: SparkSession, spells_path: str, demographics_path
     such as ``Student Key``. Every spell record gives one row. ``ed``, ``el`` and ``swd``
     are NULL where the student is unknown or has no demographic record.
     """
-    from ..operators import clean_names
+    from ..operators import clean_names, large_join
     from ..plans.absence import student_flags
     spells = read_delimited(spark, spells_path, SCHEMAS["attendance_spells"])
     demographics = read_delimited(spark, demographics_path, SCHEMAS["student_demographics"], sep="\t", rename=clean_names)
     flags = student_flags(demographics.where(F.col("student_key").isNotNull()))
-    return spells.join(flags, "student_key", "left").select(*spells.columns, "ed", "el", "swd")
+    return large_join(spells, flags, "student_key", "left").select(*spells.columns, "ed", "el", "swd")
 
 
 def _coerce(frame: pd.DataFrame, schema: T.StructType) -> pd.DataFrame:
