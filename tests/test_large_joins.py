@@ -11,6 +11,7 @@ from meritgrid.streaming import history
 
 JOBS = [
     "elpa_exit_rate",
+    "subgroup_growth_students",
 ]
 
 
