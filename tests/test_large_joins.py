@@ -12,6 +12,7 @@ from meritgrid.streaming import history
 JOBS = [
     "elpa_exit_rate",
     "subgroup_growth_students",
+    "subgroup_membership_counts",
 ]
 
 
