@@ -13,6 +13,7 @@ JOBS = [
     "elpa_exit_rate",
     "subgroup_growth_students",
     "subgroup_membership_counts",
+    "chronic_absence_rates",
 ]
 
 
