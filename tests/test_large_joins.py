@@ -14,6 +14,7 @@ JOBS = [
     "subgroup_growth_students",
     "subgroup_membership_counts",
     "chronic_absence_rates",
+    "absenteeism_indicator_model",
 ]
 
 
