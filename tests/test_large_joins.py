@@ -15,6 +15,7 @@ JOBS = [
     "subgroup_membership_counts",
     "chronic_absence_rates",
     "absenteeism_indicator_model",
+    "amo_reduction_targets",
 ]
 
 
