@@ -16,6 +16,7 @@ JOBS = [
     "chronic_absence_rates",
     "absenteeism_indicator_model",
     "amo_reduction_targets",
+    "blended_scores",
 ]
 
 
