@@ -17,6 +17,7 @@ JOBS = [
     "absenteeism_indicator_model",
     "amo_reduction_targets",
     "blended_scores",
+    "district_scorecard",
 ]
 
 
