@@ -18,6 +18,7 @@ JOBS = [
     "amo_reduction_targets",
     "blended_scores",
     "district_scorecard",
+    "elpa_growth_rate",
 ]
 
 
