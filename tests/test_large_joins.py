@@ -19,6 +19,7 @@ JOBS = [
     "blended_scores",
     "district_scorecard",
     "elpa_growth_rate",
+    "elpa_indicator_model",
 ]
 
 
