@@ -20,6 +20,7 @@ JOBS = [
     "district_scorecard",
     "elpa_growth_rate",
     "elpa_indicator_model",
+    "grade_distribution_by_pool",
 ]
 
 
