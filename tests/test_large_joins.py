@@ -21,6 +21,7 @@ JOBS = [
     "elpa_growth_rate",
     "elpa_indicator_model",
     "grade_distribution_by_pool",
+    "scorecard_history_upsert",
 ]
 
 
