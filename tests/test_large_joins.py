@@ -22,6 +22,7 @@ JOBS = [
     "elpa_indicator_model",
     "grade_distribution_by_pool",
     "scorecard_history_upsert",
+    "indicator_letters_long",
 ]
 
 
