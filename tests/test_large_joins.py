@@ -23,6 +23,7 @@ JOBS = [
     "grade_distribution_by_pool",
     "scorecard_history_upsert",
     "indicator_letters_long",
+    "indicator_matrix",
 ]
 
 
