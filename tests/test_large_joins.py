@@ -24,6 +24,7 @@ JOBS = [
     "scorecard_history_upsert",
     "indicator_letters_long",
     "indicator_matrix",
+    "indicator_matrix_model",
 ]
 
 
