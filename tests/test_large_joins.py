@@ -25,6 +25,7 @@ JOBS = [
     "indicator_letters_long",
     "indicator_matrix",
     "indicator_matrix_model",
+    "metrics_report",
 ]
 
 
