@@ -26,6 +26,7 @@ JOBS = [
     "indicator_matrix",
     "indicator_matrix_model",
     "metrics_report",
+    "model_preview_comparison",
 ]
 
 
