@@ -27,6 +27,7 @@ JOBS = [
     "indicator_matrix_model",
     "metrics_report",
     "model_preview_comparison",
+    "model_scorecard",
 ]
 
 
