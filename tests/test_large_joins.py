@@ -28,6 +28,7 @@ JOBS = [
     "metrics_report",
     "model_preview_comparison",
     "model_scorecard",
+    "preview_scorecard",
 ]
 
 
