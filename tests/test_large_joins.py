@@ -29,6 +29,7 @@ JOBS = [
     "model_preview_comparison",
     "model_scorecard",
     "preview_scorecard",
+    "subgroup_grid_completion",
 ]
 
 
