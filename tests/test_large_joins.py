@@ -30,6 +30,7 @@ JOBS = [
     "model_scorecard",
     "preview_scorecard",
     "subgroup_grid_completion",
+    "subgroup_means",
 ]
 
 
