@@ -31,6 +31,7 @@ JOBS = [
     "preview_scorecard",
     "subgroup_grid_completion",
     "subgroup_means",
+    "absenteeism_grades_preview",
 ]
 
 
