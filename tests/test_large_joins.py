@@ -32,6 +32,7 @@ JOBS = [
     "subgroup_grid_completion",
     "subgroup_means",
     "absenteeism_grades_preview",
+    "elpa_grades_preview",
 ]
 
 
