@@ -48,3 +48,9 @@ def test_scores_that_are_not_plain_numbers_are_missing(spark):
 def test_only_threads_of_this_process_count_as_local():
     assert runs_locally("local") and runs_locally("local[4]")
     assert not runs_locally("local-cluster[2,1,1024]") and not runs_locally("yarn")
+
+
+def test_each_partition_is_written_in_few_files(spark, tmp_path):
+    rows = spark.createDataFrame([spell(student_key=i) for i in range(80)], SCHEMAS["attendance_spells"]).repartition(8)
+    valid = ingest.ingest_attendance_spells(spark, rows, str(tmp_path)).valid
+    assert valid.count() == 80 and len(valid.inputFiles()) == 1
