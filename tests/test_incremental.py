@@ -79,6 +79,15 @@ def test_a_restarted_stream_gives_the_batch_result(spark, sf_small, tmp_path, mo
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_a_stored_extract_is_not_written_again(spark, tmp_path):
+    root = str(tmp_path)
+    S.apply_spell_batch(spark, root, "a", spells(spark, [(2017, 1, 100, 5, "W")]))
+    old = files(f"{root}/spells", 2017)
+    found = S.apply_spell_batch(spark, root, "b", spells(spark, [(2017, 1, 120, 7, "W"), (2017, 2, 90, 9, "W")]))
+    assert summary(found) == [(2017, 1, 7, 120, 1), (2017, 2, 9, 90, 1)]
+    assert old and old < files(f"{root}/spells", 2017)
+
+
 def test_a_rerun_replaces_its_year(spark, tmp_path):
     card = lambda grade, n: spark.createDataFrame([(1, s, grade) for s in range(n)], "system long, school long, final_grade string")
     path = f"{tmp_path}/history"
