@@ -88,6 +88,18 @@ def test_a_stored_extract_is_not_written_again(spark, tmp_path):
     assert old and old < files(f"{root}/spells", 2017)
 
 
+def test_a_stream_merges_its_spells_once(spark, tmp_path, monkeypatch):
+    rows = [spells(spark, [(2017, 1, days, 5, "W"), (2016, days, 50, 1, None)]) for days in (100, 130, 120)]
+    for batch in rows:
+        batch.coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+    original, calls = S.replace_partitions, []
+    monkeypatch.setattr(S, "replace_partitions", lambda *args: (calls.append(args), original(*args)))
+    found = S.run_spell_dedup_stream(spark, f"{tmp_path}/landing", f"{tmp_path}/out", f"{tmp_path}/checkpoint")
+    assert sorted((r.school_year, r.student_key, r.isp_days) for r in found.collect()) == [
+        (2016, 100, 50), (2016, 120, 50), (2016, 130, 50), (2017, 1, 130)]
+    assert len(calls) == 1
+
+
 def test_a_rerun_replaces_its_year(spark, tmp_path):
     card = lambda grade, n: spark.createDataFrame([(1, s, grade) for s in range(n)], "system long, school long, final_grade string")
     path = f"{tmp_path}/history"
