@@ -17,6 +17,7 @@ is keyed by student.
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -271,9 +272,13 @@ def subgroup_membership_counts(spells: DataFrame, demographics: DataFrame) -> Da
 
 
 def approx_distinct_students(spells: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct students (HyperLogLog++) and exact record count per school and year."""
+    """Approximate distinct students (HyperLogLog sketches) and exact record count per school and year.
+
+    A sketch starts small and grows with the students it has seen, so a task may meet many schools.
+    """
+    precision = math.ceil(2 * math.log2(1.04 / rsd))  # the standard error is 1.04 / sqrt(2 ** precision)
     agg = spells.groupBy("school_year", "district_no", "school_no").agg(
-        F.approx_count_distinct("student_key", rsd).cast("double").alias("n_students"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("student_key", precision)).cast("double").alias("n_students"),
         F.count(F.lit(1)).alias("n_records"))
     return agg
 

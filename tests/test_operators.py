@@ -223,3 +223,10 @@ def test_prior_schools_that_meet_after_the_move_add_up(spark, monkeypatch):
     row = absence.absenteeism_indicator_model(None, None, None).first()
     assert (row.n_students, row.pct_chronically_absent, row.pct_prior) == (400, 15.0, 25.0)
     assert (row.AMO_target, row.AMO_target_4, row.grade_absenteeism_abs) == (23.4, 21.9, "C")
+
+
+def test_distinct_students_are_estimated_in_buffers_that_grow(spark):
+    spells = spark.range(30000).selectExpr("2017 AS school_year", "1L AS district_no", "id % 3 AS school_no", "id DIV 6 AS student_key")
+    found = absence.approx_distinct_students(spells)
+    assert all(abs(r.n_students - 5000) < 250 and r.n_records == 10000 for r in found.collect())
+    assert "ObjectHashAggregate" in found._jdf.queryExecution().sparkPlan().toString()
