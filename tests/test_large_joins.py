@@ -1,4 +1,4 @@
-"""Tables with a row per student never travel whole through the driver, however small their files are."""
+"""Tables with a row per student, or per school and subgroup, never travel whole through the driver, however small their files are."""
 
 import re
 
@@ -6,7 +6,7 @@ import pytest
 
 from meritgrid import jobs
 from meritgrid.plans import absence, pipelines, student_tests
-from meritgrid.sources.tables import SCHEMAS
+from meritgrid.sources.tables import SCHEMAS, read_table
 from meritgrid.streaming import history
 
 JOBS = [
@@ -68,3 +68,21 @@ def test_students_are_not_broadcast(spark, tables, monkeypatch, name):
     note(getattr(jobs, name)(spark, tables))
     joins = re.findall(r"(\w+Join) \[(?:student_key|student_id)#", "\n".join(plans))
     assert joins and set(joins) == {"SortMergeJoin"}
+
+
+def by_subgroup(spark, **columns):
+    """Three invented rows with the keys of a table by school and subgroup."""
+    keys = {"system": "id", "school": "id", "subgroup": "CAST(id AS STRING)"}
+    return spark.range(3).selectExpr(*[f"{value} AS {name}" for name, value in (keys | columns).items()])
+
+
+def joins_on(key, df):
+    return re.findall(rf"(\w+Join) \[[^]]*{key}#", df._jdf.queryExecution().sparkPlan().toString())
+
+
+def test_absence_targets_are_not_broadcast(spark, tables):
+    rates = by_subgroup(spark, school_year="2016 + id % 2", n_students="40L", pct_chronically_absent="10.0D")
+    pools = by_subgroup(spark, pool="'K8'").drop("subgroup")
+    assert joins_on("subgroup", absence.absenteeism_grades(rates, pools)[1]) == ["SortMergeJoin"]
+    spells = [read_table(spark, tables, name) for name in ("attendance_spells", "school_calendars", "student_demographics")]
+    assert joins_on("subgroup", absence.absenteeism_indicator_model(*spells)) == ["SortMergeJoin"]
