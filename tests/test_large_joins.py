@@ -5,7 +5,7 @@ import re
 import pytest
 
 from meritgrid import jobs
-from meritgrid.plans import absence, pipelines, student_tests
+from meritgrid.plans import absence, pipelines, scoring, student_tests
 from meritgrid.sources.tables import SCHEMAS, read_table
 from meritgrid.streaming import history
 
@@ -86,3 +86,15 @@ def test_absence_targets_are_not_broadcast(spark, tables):
     assert joins_on("subgroup", absence.absenteeism_grades(rates, pools)[1]) == ["SortMergeJoin"]
     spells = [read_table(spark, tables, name) for name in ("attendance_spells", "school_calendars", "student_demographics")]
     assert joins_on("subgroup", absence.absenteeism_indicator_model(*spells)) == ["SortMergeJoin"]
+
+
+def test_indicator_tables_are_not_broadcast(spark):
+    """A matrix reads one stored table per indicator, so copies of all of them would meet in the driver."""
+    pools = by_subgroup(spark, pool="'K8'", designation_ineligible="0").drop("subgroup")
+    letters = {ind: by_subgroup(spark, grade="'A'") for ind in ("growth", "grad", "ready_grad", "absenteeism", "elpa")}
+    matrix = scoring.indicator_matrix(by_subgroup(spark, grade_achievement="'B'"), pools, letters)
+    assert joins_on("subgroup", matrix) == ["SortMergeJoin"] * 5
+    pairs = {name: by_subgroup(spark, **{absolute: "'A'", target: "'B'"}) for name, absolute, target in scoring.LETTER_PAIRS.values()}
+    means = pools.selectExpr("*", *[f"1.0D AS {column}" for column in scoring.MEANS.values()])
+    report = scoring.metrics_report(spark.createDataFrame([], matrix.schema), means, pairs)
+    assert joins_on("subgroup", report) == ["SortMergeJoin"] * 4
