@@ -85,7 +85,7 @@ def subgroup_means(matrix: DataFrame) -> DataFrame:
     """
     rows = matrix.where(F.col("subgroup").isin(list(P.GAP_SUBGROUPS)))
     scored = rows.groupBy(*SCHOOL).agg(F.count("subgroup_average").alias("_scored"))
-    rows = rows.join(scored, SCHOOL).where(~((F.col("subgroup") == P.SUPER) & (F.col("_scored") > 1)))
+    rows = large_join(rows, scored, SCHOOL).where(~((F.col("subgroup") == P.SUPER) & (F.col("_scored") > 1)))
     aggs = []
     for ind in P.INDICATORS:
         aggs += [F.sum(POINTS[ind]).alias(f"_s_{ind}"), F.count(POINTS[ind]).alias(f"_c_{ind}")]
@@ -281,7 +281,7 @@ def gap_score(matrix: DataFrame, policy: P.Policy = P.MODEL) -> DataFrame:
     """Mean of the rounded subgroup averages weighted by total weight, rounded and banded."""
     rows = matrix.where(F.col("subgroup").isin(list(P.GAP_SUBGROUPS)))
     scored = rows.groupBy(*SCHOOL).agg(F.count("subgroup_average").alias("_scored"))
-    rows = rows.join(scored, SCHOOL).where(~((F.col("subgroup") == P.SUPER) & (F.col("_scored") > 1)))
+    rows = large_join(rows, scored, SCHOOL).where(~((F.col("subgroup") == P.SUPER) & (F.col("_scored") > 1)))
     w = F.round(F.col("total_weight") * 100).cast("long")
     rows = rows.where(F.col("subgroup_average").isNotNull()).withColumns(
         {"_w": w, "_wx": w * tenths("subgroup_average")})

@@ -98,3 +98,10 @@ def test_indicator_tables_are_not_broadcast(spark):
     means = pools.selectExpr("*", *[f"1.0D AS {column}" for column in scoring.MEANS.values()])
     report = scoring.metrics_report(spark.createDataFrame([], matrix.schema), means, pairs)
     assert joins_on("subgroup", report) == ["SortMergeJoin"] * 4
+
+
+@pytest.mark.parametrize("scores", [scoring.subgroup_means, scoring.gap_score])
+def test_matrix_is_not_broadcast(spark, scores):
+    points = {column: "CAST(id % 5 AS INT)" for column in scoring.POINTS.values()}
+    matrix = by_subgroup(spark, pool="'K8'", total_weight="1.0D", subgroup_average="2.0D", **points)
+    assert joins_on("school", scores(matrix)) == ["SortMergeJoin"]
